@@ -27,9 +27,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     sizes and the rows they number come from the same materialisation.
     """
     cols = list(order_by)
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    # Range partitioning samples its input in a separate job; reading a
+    # materialised copy keeps that job from recomputing the upstream plan.
+    source = cut_lineage(df, "rows")
+    ranged = source.repartitionByRange(*cols).sortWithinPartitions(*cols)
     tagged = cut_lineage(ranged.withColumn(_PID, F.spark_partition_id())
-                         .withColumn(_MID, F.monotonically_increasing_id()))
+                         .withColumn(_MID, F.monotonically_increasing_id()), "ranked")
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     offsets = sizes.select(
         _PID,

@@ -40,8 +40,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     weighted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
                 .agg(F.count(F.lit(1)).alias(_W)))
     order = [*keys, value]
+    # Materialised first so the range partitioner's sampling pass reads it
+    # instead of recomputing the upstream plan.
+    weighted = cut_lineage(weighted, "values")
     ranged = cut_lineage(weighted.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .withColumn(_PID, F.spark_partition_id()))
+                         .withColumn(_PID, F.spark_partition_id()), "ranged")
     local = Window.partitionBy(_PID, *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_cum = ranged.withColumn(_CUM, F.sum(_W).over(local))

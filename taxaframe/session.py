@@ -64,11 +64,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table under the shared checkpoint folder.
 
-    Used where a plan is read twice and must give the same rows both times,
-    or where an iterative plan would otherwise grow without bound.
+    Used where a plan is read more than once and must give the same rows each
+    time, or where an iterative plan would otherwise grow without bound.  The
+    table is written once (an RDD checkpoint of an uncached plan would compute
+    it twice) and, living on shared storage, survives the loss of executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
