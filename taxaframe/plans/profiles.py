@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaframe.operators import coverage, taxonomy
-from taxaframe.plans import annotation
+from taxaframe.plans import annotation, quality
 from taxaframe.sources.tables import load_table, write_table
 
 
@@ -103,6 +103,9 @@ WHERE genome_id IS NOT NULL AND genome_id NOT IN (SELECT id FROM genome_manifest
 GROUP BY genome_id
 """
 
+AMPLICON_TO_MODEL_INPUT_SQL = quality.post_qc_sql(
+    "species", f"({GENOME_TO_TAXON_PROFILE_SQL})")
+
 MODEL_FOUND_FRACTION_SQL = f"""
 SELECT sample_id, sum(abundance) AS found_abundance FROM (
   SELECT sample_id, species, sum(abundance) AS abundance
