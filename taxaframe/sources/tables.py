@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxaframe import schemas
+from taxaframe.operators.ordinal import number_rows
 
 
 class MissingColumnsError(ValueError):
@@ -89,7 +90,6 @@ def read_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     ordered = df.withColumn("_order", F.struct(
         F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id()))
-    from taxaframe.operators.ordinal import number_rows
     numbered = number_rows(ordered, ["_order"], "hit_no")
     return numbered.select("hit_no", *[f.name for f in schemas.RAW_HIT_SCHEMA.fields])
 
@@ -121,3 +121,39 @@ def read_results(spark: SparkSession, path: str, schema: T.StructType,
     fields = [f for f in schema.fields if f.name != partition_by]
     full = T.StructType(fields + [T.StructField(partition_by, T.StringType())])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+
+
+def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``path, header``: the first line of every file (one scan, no schema)."""
+    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths) \
+        .select(F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_row"), "value")
+    first = lines.where(F.col("_block") == 0).groupBy("path").agg(
+        F.min_by("value", "_row").alias("header"))
+    return first
+
+
+def merge_csv_tables(spark: SparkSession, paths: str | Sequence[str],
+                     columns: dict[str, str] | None = None, sep: str = ",") -> DataFrame:
+    """Union-all of headered CSV files whose columns differ in order or number.
+
+    Files are grouped by their header line; each group is read in one scan
+    (Spark binds a multi-file CSV scan to one header) and the groups are
+    combined by column name, absent columns becoming null.  Only the file
+    listing and one header per file reach the driver.
+    """
+    groups: dict[str, list[str]] = {}
+    for row in file_headers(spark, paths).collect():
+        groups.setdefault(row["header"], []).append(row["path"])
+    parts = []
+    for header in sorted(groups):
+        names = header.split(sep)
+        types = {n: (columns or {}).get(n, "string") for n in names}
+        parts.append(read_table(spark, groups[header], types, sep=sep, required=[]))
+    if not parts:
+        raise ValueError("no files to merge")
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    return merged

@@ -203,3 +203,23 @@ def test_collapse_drops_nan_and_null(spark):
                                "abundance double")
     rows = coverage.collapse_to_rank(df, "genus").collect()
     assert [(r["genus"], r["abundance"], r["n_rows"]) for r in rows] == [("g", 0.2, 1)]
+
+
+def test_merge_csv_tables_aligns_columns_by_name(spark, scratch_dir):
+    # Made-up per-sample manifests with different column orders and an extra column.
+    a = os.path.join(scratch_dir, "m1.csv")
+    b = os.path.join(scratch_dir, "m2.csv")
+    c = os.path.join(scratch_dir, "m3.csv")
+    with open(a, "w") as fh:
+        fh.write("sample_id,found_taxa,total_taxa\n001,2,3\n")
+    with open(b, "w") as fh:
+        fh.write("total_taxa,sample_id,found_taxa,note\n5,002,4,rerun\n")
+    with open(c, "w") as fh:
+        fh.write("sample_id,found_taxa,total_taxa\n003,1,1\n")
+    from taxaframe.sources.tables import merge_csv_tables
+    got = merge_csv_tables(spark, [a, b, c], {"found_taxa": "long", "total_taxa": "long"})
+    rows = {r["sample_id"]: r for r in got.collect()}
+    assert set(rows) == {"001", "002", "003"}
+    assert (rows["002"]["found_taxa"], rows["002"]["total_taxa"], rows["002"]["note"]) == \
+        (4, 5, "rerun")
+    assert rows["001"]["note"] is None and rows["003"]["total_taxa"] == 1
