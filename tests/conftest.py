@@ -27,8 +27,9 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 @pytest.fixture(scope="session")
 def spark():
     # Python workers import the package too; make it importable for them.
+    tests = os.path.join(REPO, "tests")
     os.environ["PYTHONPATH"] = os.pathsep.join(
-        p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
+        p for p in (REPO, tests, os.environ.get("PYTHONPATH", "")) if p)
     scratch = tempfile.mkdtemp(prefix="taxaframe-tests-")
     session = build_session(
         "taxaframe-tests", master="local[8]", shuffle_partitions=8,
