@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxaframe.operators import communities as comm, results, samples
-from taxaframe.sources.tables import load_table, write_results, write_table
+from taxaframe.sources.tables import load_table, read_results, write_results, write_table
 
 # Test-run selection used by the sample-selection query.
 IGNORE_SAMPLES = ["MG-0000000", "MG-0000005"]
@@ -32,8 +31,9 @@ def run_build_communities(spark: SparkSession, profile: DataFrame, catalog: Data
     write_results(members, f"{out_dir}/communities")
     manifest = comm.community_manifest(rows, catalog, rank, cutoff)
     write_results(manifest, f"{out_dir}/manifests")
-    # The merged manifest is one table read back from all sample partitions.
-    merged = spark.read.parquet(f"{out_dir}/manifests")
+    # The merged manifest is one table read back from all sample partitions,
+    # with sample ids kept as text.
+    merged = read_results(spark, f"{out_dir}/manifests", manifest.schema)
     write_table(merged, f"{out_dir}/manifest")
     return members
 

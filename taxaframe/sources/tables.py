@@ -74,9 +74,6 @@ def read_table(spark: SparkSession, paths: str | Sequence[str], columns: dict[st
     return df.select(*out)
 
 
-HIT_COLUMNS = schemas.HIT_FIELDS
-
-
 def read_hits(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read the headerless 11-column tab-separated search output.
 

@@ -73,7 +73,7 @@ def annotation_stream(counts: DataFrame, best: DataFrame, out_dir: str, checkpoi
         annotated = abundance.relative_abundance(abundance.annotate_counts(stored, best))
         write_results(annotated.select(*ANNOTATED_SCHEMA.fieldNames()), out_path)
 
-    return start(counts, process, checkpoint, once=once, name=None)
+    return start(counts, process, checkpoint, once=once)
 
 
 def stream_annotate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
