@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxaframe.session import ship_library
+
 SimulationFn = Callable[[pd.DataFrame, pd.DataFrame, float], pd.DataFrame]
 
 # The medium is copied into every task with the function; it is a diet
@@ -50,6 +52,7 @@ def apply_per_sample(members: DataFrame, fn: SimulationFn, schema: T.StructType,
     ``sample_id, tradeoff``.  Returns ``sample_id, tradeoff``, the columns of
     ``schema``, ``status`` and ``message``.
     """
+    ship_library(members.sparkSession)
     out_schema = result_schema(schema)
     own = [f.name for f in out_schema.fields
            if f.name not in {"sample_id", "tradeoff", "status", "message"}]

@@ -7,7 +7,9 @@ back to a folder under the SQL warehouse, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +77,36 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python on executors (archive and gzip readers, the
+    per-sample simulation, the batch edit distance) refer to functions of this
+    package.  Where the checkpoint folder is on a local file system (a single
+    machine), the package is zipped there once per application and added with
+    ``addPyFile``; on a cluster the package is expected to be installed with
+    the job (for instance through ``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if not local.startswith("/"):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, f"taxaframe-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
