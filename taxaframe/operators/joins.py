@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Rows of a lookup table we are willing to copy to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows of a lookup table we are willing to copy to every executor (a few short
+# text columns, so tens of megabytes at most).
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
