@@ -223,3 +223,14 @@ def test_merge_csv_tables_aligns_columns_by_name(spark, scratch_dir):
     assert (rows["002"]["found_taxa"], rows["002"]["total_taxa"], rows["002"]["note"]) == \
         (4, 5, "rerun")
     assert rows["001"]["note"] is None and rows["003"]["total_taxa"] == 1
+
+
+def test_ignore_list_accepts_a_single_id(spark):
+    from taxaframe.operators.samples import as_id_list, select_samples
+
+    assert as_id_list("MG-01") == ["MG-01"]
+    df = spark.createDataFrame([("MG-01",), ("MG-02",), ("M",), ("G",)], "sample_id string")
+    # A bare string is one id, not the characters M, G, ...
+    kept = [r["sample_id"] for r in select_samples(df, "MG-01", 10).collect()]
+    assert sorted(kept) == ["G", "M", "MG-02"]
+    assert [r["sample_id"] for r in select_samples(df, ["MG-01", "M"], 1).collect()] == ["G"]
