@@ -154,3 +154,23 @@ def merge_csv_tables(spark: SparkSession, paths: str | Sequence[str],
     for part in parts[1:]:
         merged = merged.unionByName(part, allowMissingColumns=True)
     return merged
+
+
+ANNOTATED_COLUMNS = {"sample_id": "string", "asv": "string", "count": "long",
+                     "genome_id": "string", "abundance": "double"}
+
+
+def read_annotated_abundances(spark: SparkSession, paths: str | Sequence[str],
+                              sep: str = ",") -> DataFrame:
+    """Read annotated ASV abundance files (``sample_id, asv, count, genome_id, abundance``).
+
+    Files written by older tools name the genome-id column ``species``; it is
+    renamed to ``genome_id`` when no ``genome_id`` column is present.  Other
+    columns pass through as text.
+    """
+    df = read_table(spark, paths, {**ANNOTATED_COLUMNS, "species": "string"}, sep=sep,
+                    required=["sample_id", "asv", "count"])
+    if "genome_id" not in df.columns and "species" in df.columns:
+        df = df.withColumnRenamed("species", "genome_id")
+    return require_columns(df, ["sample_id", "asv", "count", "genome_id", "abundance"],
+                           "annotated abundances")

@@ -234,3 +234,15 @@ def test_ignore_list_accepts_a_single_id(spark):
     kept = [r["sample_id"] for r in select_samples(df, "MG-01", 10).collect()]
     assert sorted(kept) == ["G", "M", "MG-02"]
     assert [r["sample_id"] for r in select_samples(df, ["MG-01", "M"], 1).collect()] == ["G"]
+
+
+def test_annotated_abundances_accept_the_older_column_name(spark, scratch_dir):
+    from taxaframe.sources.tables import read_annotated_abundances
+
+    # Made-up annotated rows in the older layout: the genome id sits under "species".
+    path = os.path.join(scratch_dir, "asv_abundances.csv")
+    with open(path, "w") as fh:
+        fh.write("sample_id,asv,count,species,abundance\n007,a1,3,G1,0.75\n007,a2,1,NA,0.25\n")
+    rows = sorted(read_annotated_abundances(spark, path).collect())
+    assert [(r["sample_id"], r["genome_id"], r["count"]) for r in rows] == \
+        [("007", "G1", 3), ("007", None, 1)]
