@@ -64,13 +64,15 @@ def read_table(spark: SparkSession, paths: str | Sequence[str], columns: dict[st
     require_columns(df, required if required is not None else columns.keys(), "table")
     out = []
     for name in df.columns:
+        # Quoted, because sample ids used as column names may contain dots.
+        column = F.col("`" + name.replace("`", "``") + "`")
         if name in columns and columns[name] != "string":
-            casted = F.col(name).try_cast(columns[name])
+            casted = column.try_cast(columns[name])
             if columns[name] == "double":
                 casted = F.when(F.isnan(casted), F.lit(None).cast("double")).otherwise(casted)
             out.append(casted.alias(name))
         else:
-            out.append(F.col(name))
+            out.append(column.alias(name))
     return df.select(*out)
 
 
@@ -174,3 +176,26 @@ def read_annotated_abundances(spark: SparkSession, paths: str | Sequence[str],
         df = df.withColumnRenamed("species", "genome_id")
     return require_columns(df, ["sample_id", "asv", "count", "genome_id", "abundance"],
                            "annotated abundances")
+
+
+def read_count_matrix(spark: SparkSession, paths: str | Sequence[str], id_col: str = "asv",
+                      sep: str = ",") -> DataFrame:
+    """Read exported ASV-by-sample count matrices as long ``asv, sample_id, count`` rows.
+
+    The header names the samples (kept as text, leading zeros included); every
+    cell becomes one row, zeros included.  Files with different sample columns
+    are grouped by header before melting, so each file keeps its own samples.
+    """
+    from taxaframe.operators.abundance import melt_counts
+
+    groups: dict[str, list[str]] = {}
+    for row in file_headers(spark, paths).collect():
+        groups.setdefault(row["header"], []).append(row["path"])
+    parts = [melt_counts(read_table(spark, files, {}, sep=sep, required=[id_col]), [id_col])
+             for _, files in sorted(groups.items())]
+    if not parts:
+        raise ValueError("no count matrices to read")
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged

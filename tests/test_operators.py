@@ -246,3 +246,18 @@ def test_annotated_abundances_accept_the_older_column_name(spark, scratch_dir):
     rows = sorted(read_annotated_abundances(spark, path).collect())
     assert [(r["sample_id"], r["genome_id"], r["count"]) for r in rows] == \
         [("007", "G1", 3), ("007", None, 1)]
+
+
+def test_count_matrices_melt_to_long_rows(spark, scratch_dir):
+    from taxaframe.sources.tables import read_count_matrix
+
+    # Made-up exported matrices of two runs with different samples.
+    a = os.path.join(scratch_dir, "run1.csv")
+    b = os.path.join(scratch_dir, "run2.csv")
+    with open(a, "w") as fh:
+        fh.write("asv,007,HC1.2\na1,5,0\na2,0,3\n")
+    with open(b, "w") as fh:
+        fh.write("asv,008\na1,2\n")
+    rows = sorted(tuple(r) for r in read_count_matrix(spark, [a, b]).collect())
+    assert rows == [("a1", "007", 5), ("a1", "008", 2), ("a1", "HC1.2", 0),
+                    ("a2", "007", 0), ("a2", "HC1.2", 3)]
