@@ -79,13 +79,14 @@ def test_format_marker_database_job(spark, root, scratch_dir):
     assert index.count() == reference.build_kmer_index(spark, tables).count()
 
 
-def _growth_rule(members, medium, tradeoff):
-    # Made-up rule for the test: every member grows in proportion to its share.
-    return pd.DataFrame({"taxon": members["species"], "abundance": members["community_share"],
-                         "growth_rate": members["community_share"] * tradeoff})
-
-
 def test_stage_jobs(spark, root, scratch_dir):
+    # Defined here so that it is shipped to the workers by value.
+    def _growth_rule(members, medium, tradeoff):
+        # Made-up rule for the test: every member grows in proportion to its share.
+        return pd.DataFrame({"taxon": members["species"],
+                             "abundance": members["community_share"],
+                             "growth_rate": members["community_share"] * tradeoff})
+
     tables = os.path.join(root, "sf0.01")
     profile, catalog = _load(spark, tables, "taxon_profiles"), _load(spark, tables, "model_catalog")
     medium = _load(spark, tables, "growth_medium")
