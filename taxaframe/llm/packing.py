@@ -10,6 +10,7 @@ other only.  A piece that fits nowhere is cut.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 from taxaframe.functions.expressions import col_
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: Pieces that are packed together.
 PIECES = 4096
 
@@ -41,21 +42,44 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.ids: dict[str, bytes | None] = {}
+        self.ids: dict[str, bytes | None] = {"": None, " ": b""}
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words without white space in one go, as the lines of one text."""
+        ids = np.array(self.tokenizer.encode("\n".join(words), add_special_tokens=False).ids, self.type)
+        ends = np.flatnonzero(ids == self.line_break[0]) if len(self.line_break) == 1 else ids[:0]
+        if len(ends) != len(words) - 1:
+            return self._encode(words)
+        wide, data = ids.itemsize, ids.tobytes()
+        ends = (ends * wide).tolist()
+        return [data[a:b] for a, b in zip([0, *(e + wide for e in ends)], [*ends, len(data)])]
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, in unsigned integers of ``type``."""
         if len(self.ids) > REMEMBERED:
-            self.ids.clear()
+            self.ids = {"": None, " ": b""}
         parts = [_parts(t or "") for t in texts]
-        new = list(set().union(*parts).difference(self.ids))
-        plain = [p for p in new if p[:1] == " " or p and not p[0].isspace()]
-        self.ids.update(zip(plain, self._encode([p[1:] if p[:1] == " " else " " + p for p in plain])))
-        for part in new:
-            self.ids.setdefault(part, None)
+        words, others, ended = set(), [], []
+        for part in set().union(*parts).difference(self.ids):
+            word = part.rstrip(string.punctuation)
+            if part[0].isspace() and part[0] != " ":
+                self.ids[part] = None  # joins the white space before it
+            elif len(part.split()) != 1 or part[-1].isspace():
+                others.append(part)
+            elif word != part and word[-1:].isalpha():  # signs after a word have ids of their own
+                ended.append((part, word, " " + part[len(word):]))
+                words.update(ended[-1][1:])
+            else:
+                words.add(part)
+        for some, encode in ((list(words.difference(self.ids)), self._encode_words), (others, self._encode)):
+            if some:
+                self.ids.update(zip(some, encode([p[1:] if p[0] == " " else " " + p for p in some])))
+        for part, word, signs in ended:
+            self.ids[part] = self.ids[word] + self.ids[signs]
         for text, part in zip(texts, parts):
             found = [self.ids[p] for p in part]
             yield self._encode([text])[0] if None in found else b"".join(found)
