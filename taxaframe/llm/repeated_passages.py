@@ -69,17 +69,27 @@ def anchors_of(text: bytes | None, min_words: int) -> tuple[np.ndarray, ...]:
 
 
 def _anchors(min_words: int):
+    """One row per document and prefix, with all of its places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = [anchors_of(t, min_words) for t in batch["text"].to_pylist()]
-            count = [len(f[0]) for f in found]
-            columns = [np.concatenate(c) for c in zip(*found)]
+            rows, prefixes, places, counts = [], [], [], []
+            for text in batch["text"].to_pylist():
+                prefix, *place = anchors_of(text, min_words)
+                order = np.argsort(prefix, kind="stable")
+                start = np.flatnonzero(np.concatenate((np.ones(min(1, len(prefix)), bool), np.diff(prefix[order]) != 0)))
+                rows.append(len(start))
+                prefixes.append(prefix[order][start])
+                places.append(np.stack(place)[:, order])
+                counts.append(np.diff(np.append(start, len(prefix))))
+            spots = pa.StructArray.from_arrays(
+                [pa.array(c.astype(np.int32)) for c in np.concatenate(places, axis=1)], names=["anchor", "first", "last"])
+            offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch[n].to_numpy(), count)) for n in ("id", "version")]
-                + [pa.array(columns[0])] + [pa.array(c.astype(np.int32)) for c in columns[1:]],
-                names=["id", "version", "prefix", "anchor", "first", "last"])
+                [pa.array(np.repeat(batch[n].to_numpy(), rows)) for n in ("id", "version")]
+                + [pa.array(np.concatenate(prefixes)), pa.ListArray.from_arrays(pa.array(offsets), spots)],
+                names=["id", "version", "prefix", "spots"])
     return run
 
 
@@ -88,12 +98,12 @@ def _surroundings(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for doc, version, text, spots in zip(*(batch[n].to_pylist() for n in
-                                                   ("id", "version", "text", "spots"))):
+            for doc, version, text, prefixes in zip(*(batch[n].to_pylist() for n in
+                                                      ("id", "version", "text", "prefixes"))):
                 words = text.split()
-                out += [(doc, version, s["prefix"], s["anchor"] - s["first"], s["first"],
+                out += [(doc, version, p["prefix"], s["anchor"] - s["first"], s["first"],
                          s["last"] - s["first"] + 1, b" ".join(words[s["first"]:s["last"] + min_words]))
-                        for s in spots]
+                        for p in prefixes for s in p["spots"]]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.binary()])],
@@ -102,20 +112,24 @@ def _surroundings(min_words: int):
 
 
 def _whole_windows(min_words: int):
-    """One row for each window of an anchor: the prefix lengthened to all of the window's words."""
+    """The prefix lengthened to all words of a window: one row per document and different window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, version, text, spots in zip(*(batch[n].to_pylist() for n in
-                                                   ("id", "version", "text", "spots"))):
-                words = text.split()
-                at = [i for s in spots for i in range(s["first"], s["last"] + 1)]
-                if at:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc] * len(at), pa.int64()), pa.array([version] * len(at), pa.int64()),
-                         pa.array(at, pa.int32()),
-                         pa.array([hashlib.blake2b(b" ".join(words[i:i + min_words]), digest_size=16).digest()
-                                   for i in at], pa.binary())],
-                        names=["id", "version", "first", "window"])
+            for doc, version, text, prefixes in zip(*(batch[n].to_pylist() for n in
+                                                      ("id", "version", "text", "prefixes"))):
+                words, runs = text.split(), {}
+                for i in sorted(i for p in prefixes for s in p["spots"] for i in range(s["first"], s["last"] + 1)):
+                    window = hashlib.blake2b(b" ".join(words[i:i + min_words]), digest_size=16).digest()
+                    spans = runs.setdefault(window, [])
+                    if spans and i <= spans[-1]["stop"]:
+                        spans[-1]["stop"] = i + min_words
+                    else:
+                        spans.append({"start": i, "stop": i + min_words})
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc] * len(runs), pa.int64()), pa.array([version] * len(runs), pa.int64()),
+                     pa.array(list(runs), pa.binary()),
+                     pa.array(list(runs.values()), pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))],
+                    names=["id", "version", "window", "spans"])
     return run
 
 
@@ -209,11 +223,13 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, group_rows: int = 4000)
     and ``text`` (binary).
     """
     anchors = cut_lineage(docs.mapInArrow(
-        _anchors(min_words), "id long, version long, prefix long, anchor int, first int, last int"), "anchors")
-    shared = (anchors.groupBy("prefix").agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
+        _anchors(min_words), "id long, version long, prefix long, spots array<struct<anchor: int, first: int, last: int>>"),
+        "anchors")
+    shared = (anchors.groupBy("prefix")
+              .agg(F.sum(F.size("spots")).alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
               .where("a < b").select("prefix", (F.col("n") > group_rows).alias("common")))
     spots = cut_lineage(anchors.join(shared, "prefix").groupBy("id", "version", "common").agg(
-        F.collect_set(F.struct("prefix", "anchor", "first", "last")).alias("spots")), "shared-anchors")
+        F.collect_set(F.struct("prefix", "spots")).alias("prefixes")), "shared-anchors")
 
     def at(common: bool) -> DataFrame:
         return docs.join(spots.where(F.col("common") == common).drop("common"), ["id", "version"])
@@ -223,11 +239,11 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, group_rows: int = 4000)
              .repartition("prefix").sortWithinPartitions("prefix")
              .mapInArrow(_search_trees(min_words), "id long, version long, start int, stop int"))
     whole = cut_lineage(at(True).mapInArrow(_whole_windows(min_words),
-                                            "id long, version long, first int, window binary"), "common-windows")
+                                            "id long, version long, window binary, spans array<struct<start: int, stop: int>>"),
+                        "common-windows")
     least = whole.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     common = (whole.join(least, "window").where("id > least")
-              .select("id", "version", F.col("first").alias("start"),
-                      (F.col("first") + min_words).cast("int").alias("stop")))
+              .select("id", "version", F.inline("spans")))
     return trees.union(common)
 
 
