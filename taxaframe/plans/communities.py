@@ -28,9 +28,9 @@ def run_build_communities(spark: SparkSession, profile: DataFrame, catalog: Data
     chosen = samples.select_samples(profile, ignore, testn)
     rows = profile.join(chosen, "sample_id", "left_semi")
     members = comm.community_members(rows, catalog, rank, cutoff)
-    write_results(members, f"{out_dir}/communities")
+    write_results(members, f"{out_dir}/communities", replaced=chosen.select("sample_id"))
     manifest = comm.community_manifest(rows, catalog, rank, cutoff)
-    write_results(manifest, f"{out_dir}/manifests")
+    write_results(manifest, f"{out_dir}/manifests", replaced=chosen.select("sample_id"))
     # The merged manifest is one table read back from all sample partitions,
     # with sample ids kept as text.
     merged = read_results(spark, f"{out_dir}/manifests", manifest.schema)

@@ -8,6 +8,7 @@ with schema inference.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from pyspark.sql import types as T
 
 from taxaframe import schemas
 from taxaframe.operators.ordinal import number_rows
+from taxaframe.session import cut_lineage
+
+# Marks the single row that stands for a sample without rows.
+NO_ROWS = "_no_rows"
 
 
 class MissingColumnsError(ValueError):
@@ -54,10 +59,17 @@ def read_table(spark: SparkSession, paths: str | Sequence[str], columns: dict[st
     by pandas (header ``""`` or ``_c0``) are dropped.  Unparseable numbers
     become null rather than failing the job, and ``NaN`` doubles become null.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    by_header = files_by_header(spark, paths)
+    if len(by_header) > 1:  # a scan of several files binds all of them to one header
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                      [read_table(spark, files, columns, sep, required, null_value)
+                       for files in by_header])
     reader = (spark.read.option("header", "true").option("sep", sep)
+              .option("quote", '"').option("escape", '"')
               .option("inferSchema", "false").option("nullValue", null_value)
               .option("mode", "PERMISSIVE"))
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    df = reader.csv(paths)
     index_cols = [c for c in df.columns if c in ("", "_c0")]
     if index_cols:
         df = df.drop(*index_cols)
@@ -101,15 +113,25 @@ def write_table(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite
     """
     (df.write.mode(mode).option("header", "true").option("sep", sep)
      .option("nullValue", "NA").option("quoteAll", "false").option("escapeQuotes", "true")
+     .option("quote", '"').option("escape", '"')
      .csv(path))
 
 
-def write_results(df: DataFrame, path: str, partition_by: str = "sample_id") -> None:
+def write_results(df: DataFrame, path: str, partition_by: str = "sample_id",
+                  replaced: DataFrame | None = None) -> None:
     """Write per-sample tables so that rewriting some samples leaves the rest alone.
 
     Partitions present in ``df`` replace their earlier versions; other sample
-    partitions already under ``path`` stay as they are.
+    partitions already under ``path`` stay as they are.  A sample of
+    ``replaced`` (one column of sample ids) that has no rows in ``df`` loses
+    its earlier rows too: its partition then holds a single row marked by
+    NO_ROWS, which ``read_results`` leaves out.
     """
+    if replaced is not None:
+        df = cut_lineage(df, "results")  # read twice
+        empty = replaced.toDF(partition_by).where(F.col(partition_by).isNotNull()).distinct().join(
+            df.select(partition_by), partition_by, "left_anti").withColumn(NO_ROWS, F.lit(True))
+        df = df.unionByName(empty, allowMissingColumns=True)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
@@ -118,8 +140,10 @@ def read_results(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: str = "sample_id") -> DataFrame:
     """Read ``write_results`` output with the sample partition column kept as text."""
     fields = [f for f in schema.fields if f.name != partition_by]
-    full = T.StructType(fields + [T.StructField(partition_by, T.StringType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    full = T.StructType(fields + [T.StructField(NO_ROWS, T.BooleanType()),
+                                  T.StructField(partition_by, T.StringType())])
+    return (spark.read.schema(full).parquet(path).where(F.col(NO_ROWS).isNull())
+            .select(*schema.fieldNames()))
 
 
 def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -133,6 +157,12 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return first
 
 
+def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[list[str]]:
+    """The files, grouped by their header line and in its order."""
+    groups = file_headers(spark, paths).groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return [row["paths"] for row in groups.orderBy("header").collect()]
+
+
 def merge_csv_tables(spark: SparkSession, paths: str | Sequence[str],
                      columns: dict[str, str] | None = None, sep: str = ",") -> DataFrame:
     """Union-all of headered CSV files whose columns differ in order or number.
@@ -142,20 +172,9 @@ def merge_csv_tables(spark: SparkSession, paths: str | Sequence[str],
     combined by column name, absent columns becoming null.  Only the file
     listing and one header per file reach the driver.
     """
-    groups: dict[str, list[str]] = {}
-    for row in file_headers(spark, paths).collect():
-        groups.setdefault(row["header"], []).append(row["path"])
-    parts = []
-    for header in sorted(groups):
-        names = header.split(sep)
-        types = {n: (columns or {}).get(n, "string") for n in names}
-        parts.append(read_table(spark, groups[header], types, sep=sep, required=[]))
-    if not parts:
+    if not files_by_header(spark, paths):
         raise ValueError("no files to merge")
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part, allowMissingColumns=True)
-    return merged
+    return read_table(spark, paths, columns or {}, sep=sep, required=[])
 
 
 ANNOTATED_COLUMNS = {"sample_id": "string", "asv": "string", "count": "long",
@@ -188,11 +207,8 @@ def read_count_matrix(spark: SparkSession, paths: str | Sequence[str], id_col: s
     """
     from taxaframe.operators.abundance import melt_counts
 
-    groups: dict[str, list[str]] = {}
-    for row in file_headers(spark, paths).collect():
-        groups.setdefault(row["header"], []).append(row["path"])
     parts = [melt_counts(read_table(spark, files, {}, sep=sep, required=[id_col]), [id_col])
-             for _, files in sorted(groups.items())]
+             for files in files_by_header(spark, paths)]
     if not parts:
         raise ValueError("no count matrices to read")
     merged = parts[0]

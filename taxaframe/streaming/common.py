@@ -30,9 +30,15 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files: int | None = 1) -> DataFrame:
-    """One table of a tables folder as a file stream, with the table's own schema."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return file_stream(spark, tables_dir, schema, f"{name}.parquet", max_files)
+    """One table of a tables folder as a file stream, with the table's own schema.
+
+    The table may be one file or a folder of part files.
+    """
+    path = table_path(tables_dir, name)
+    table = spark.read.parquet(path)
+    if not table.inputFiles():
+        raise FileNotFoundError(f"table {name} has no files: {path}")
+    return file_stream(spark, path, table.schema, "*", max_files)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -171,7 +171,7 @@ def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
     quarantine_path = f"{out_dir}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = growth_ops.result_archives(batch).persist()
         status = cut_lineage(archive_status(batch), "archive-status")
         (status.where(F.col("status") != "ok").withColumn("_batch", batch_column(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -191,7 +191,8 @@ def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
             .drop("path")
         # Rows are filed under the archive's sample (its file name), so a
         # newer archive replaces exactly that sample's partition.
-        write_results(rows, results_path, partition_by="_sample")
+        write_results(rows, results_path, partition_by="_sample",
+                      replaced=winners.select("sample_id"))
         (winners.withColumn("_batch", batch_column(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
          .parquet(sources_path))
