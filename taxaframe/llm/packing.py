@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from taxaframe.functions.expressions import col_
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 #: Pieces that are packed together.
 PIECES = 4096
 
@@ -46,11 +46,11 @@ class WordIds:
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words without white space in one go, as the lines of one text."""
-        ids = np.array(self.tokenizer.encode("\n".join(words), add_special_tokens=False).ids, self.type)
+        ids = np.frombuffer(self._encode(["\n".join(words)])[0], self.type)
         ends = np.flatnonzero(ids == self.line_break[0]) if len(self.line_break) == 1 else ids[:0]
         if len(ends) != len(words) - 1:
             return self._encode(words)
