@@ -74,6 +74,25 @@ def community_manifest(df: DataFrame, catalog: DataFrame, rank: str = "species",
         "found_abundance_fraction")
 
 
+def member_changes(df: DataFrame, catalog: DataFrame, old_cutoff: float, new_cutoff: float,
+                   rank: str = "species") -> DataFrame:
+    """Members of a sample's community under one of two cutoffs only.
+
+    ``change`` is ``leaves`` (a member under the old cutoff only) or ``enters``;
+    ``community_share`` is the taxon's share of the community it belongs to.
+    """
+    modelled = _modelled(taxon_shares(df, rank), catalog, rank).where("modelled")
+    old, new = (F.col("share") > F.lit(float(c)) for c in (old_cutoff, new_cutoff))
+    sample = Window.partitionBy("sample_id")
+    both = modelled.select("sample_id", rank, "share", old.alias("_old"), new.alias("_new"),
+                           F.sum(F.when(old, F.col("share"))).over(sample).alias("_old_total"),
+                           F.sum(F.when(new, F.col("share"))).over(sample).alias("_new_total"))
+    return both.where(F.col("_old") != F.col("_new")).select(
+        "sample_id", rank, F.when(F.col("_old"), "leaves").otherwise("enters").alias("change"), "share",
+        F.try_divide("share", F.when(F.col("_old"), F.col("_old_total"))
+                     .otherwise(F.col("_new_total"))).alias("community_share"))
+
+
 def community_samples(members: DataFrame) -> DataFrame:
     """Samples that have a community (at least one member)."""
     return members.select("sample_id").distinct()

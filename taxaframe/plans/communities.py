@@ -17,6 +17,8 @@ from taxaframe.sources.tables import load_table, read_results, write_results, wr
 # Test-run selection used by the sample-selection query.
 IGNORE_SAMPLES = ["MG-0000000", "MG-0000005"]
 TEST_N = 100
+# The cutoff that the report on membership changes compares with the default.
+STRICT_CUTOFF = 0.05
 
 
 def run_build_communities(spark: SparkSession, profile: DataFrame, catalog: DataFrame,
@@ -64,6 +66,12 @@ def community_members(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("sample_id", "species", "abundance", "share", "community_share")
 
 
+def community_member_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species that leave or enter each community when the cutoff rises to 5%."""
+    return comm.member_changes(_profiles(spark, tables_dir), _catalog(spark, tables_dir),
+                               comm.DEFAULT_CUTOFF, STRICT_CUTOFF)
+
+
 def community_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per sample's community."""
     return comm.community_manifest(_profiles(spark, tables_dir), _catalog(spark, tables_dir))
@@ -150,6 +158,15 @@ WHERE share > 0.0001
   AND species IN (SELECT species FROM model_catalog WHERE species IS NOT NULL)
 """
 
+COMMUNITY_MEMBER_CHANGES_SQL = f"""
+SELECT sample_id, species, CASE WHEN n.share IS NULL THEN 'leaves' ELSE 'enters' END AS change,
+       coalesce(o.share, n.share) AS share,
+       coalesce(o.community_share, n.community_share) AS community_share
+FROM ({COMMUNITY_MEMBERS_SQL}) o
+FULL JOIN ({COMMUNITY_MEMBERS_SQL.replace("0.0001", "0.05")}) n USING (sample_id, species)
+WHERE o.share IS NULL OR n.share IS NULL
+"""
+
 COMMUNITY_MANIFEST_SQL = f"""
 SELECT sample_id, count(*) FILTER (WHERE share > 0.0001) AS total_taxa,
        count(*) FILTER (WHERE share > 0.0001 AND found) AS found_taxa,
