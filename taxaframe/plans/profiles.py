@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from taxaframe.operators import coverage, taxonomy
 from taxaframe.plans import annotation, quality
+from taxaframe.session import scratch_path
 from taxaframe.sources.tables import load_table, write_table
 
 
@@ -28,6 +29,20 @@ def run_profile(spark: SparkSession, annotated: DataFrame, manifest: DataFrame,
     return profile
 
 
+def run_amplicon_to_model_input(spark: SparkSession, counts: DataFrame, hits: DataFrame,
+                                manifest: DataFrame, catalog: DataFrame, rules: DataFrame | None,
+                                out_dir: str, rank: str = "species") -> DataFrame:
+    """From ASV counts and search hits to the simulator's input, in one job.
+
+    Writes the annotated abundances, the taxon profile and ``model_input``, and
+    returns the last as written.
+    """
+    annotated = annotation.run_annotation(spark, counts, hits, out_dir)
+    profile = run_profile(spark, annotated, manifest, out_dir)
+    coverage.post_qc(profile, catalog, rules, rank).write.mode("overwrite").parquet(f"{out_dir}/model_input")
+    return spark.read.parquet(f"{out_dir}/model_input")
+
+
 # -- named queries -----------------------------------------------------------
 
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +82,9 @@ def model_found_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amplicon_to_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simulator-ready abundances from amplicon counts, with renames and coverage filter."""
-    profile = genome_to_taxon_profile(spark, tables_dir)
-    return coverage.post_qc(profile, load_table(spark, tables_dir, "model_catalog"),
-                            load_table(spark, tables_dir, "taxon_overrides"), "species")
+    tables = [load_table(spark, tables_dir, name) for name in
+              ("asv_counts", "blast_hits", "genome_manifest", "model_catalog", "taxon_overrides")]
+    return run_amplicon_to_model_input(spark, *tables, scratch_path(spark, "model-input"))
 
 
 # -- reference SQL -------------------------------------------------------------

@@ -10,13 +10,17 @@ only the samples it covers; ``missing_pairs`` lists what still has to run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxaframe import schemas
+from taxaframe.functions.expressions import positive
 from taxaframe.operators import communities as comm, per_sample, results
+from taxaframe.session import cut_lineage
 from taxaframe.sources.tables import read_results, write_results
 
 # Columns a simulation returns per member taxon in the stages below.
@@ -63,3 +67,37 @@ def run_grow_stage(spark: SparkSession, profile: DataFrame, catalog: DataFrame,
                   f"{out_dir}/growth_results")
     return read_results(spark, f"{out_dir}/growth_results",
                         per_sample.result_schema(GROWTH_ROW_SCHEMA))
+
+
+#: The tables that a growth function returns per sample.
+GROWTH_TABLES = {"exchanges": schemas.EXCHANGES_SCHEMA, "growth_rates": schemas.GROWTH_RATES_SCHEMA,
+                 "annotations": schemas.ANNOTATIONS_SCHEMA}
+
+
+def run_growth_tables(spark: SparkSession, profile: DataFrame, catalog: DataFrame, medium: DataFrame,
+                      fn: Callable[[pd.DataFrame, pd.DataFrame, float], dict[str, pd.DataFrame]],
+                      tradeoff: float, out_dir: str,
+                      cutoff: float = comm.DEFAULT_CUTOFF) -> dict[str, DataFrame]:
+    """Simulate each sample once and keep all GROWTH_TABLES that ``fn`` returns.
+
+    ``fn`` gets the sample's members, the medium's reactions with a positive
+    flux, and the tradeoff.  Each table is merged over all samples and written
+    under ``out_dir``, annotations without repeats.  Samples for which ``fn``
+    fails add no rows; ``failed_samples`` holds their error messages.
+    """
+    fields = {f.name: f for schema in GROWTH_TABLES.values() for f in schema.fields}
+    everything = T.StructType([T.StructField("table", T.StringType()), *fields.values()])
+
+    def as_one_table(members: pd.DataFrame, diet: pd.DataFrame, value: float) -> pd.DataFrame:
+        tables = fn(members, diet, value)
+        return pd.concat([tables[name].assign(table=name) for name in GROWTH_TABLES], ignore_index=True)
+
+    rows = cut_lineage(sweep(profile, catalog, medium.where(positive("flux")), as_one_table, [tradeoff],
+                             cutoff=cutoff, schema=everything), "growth-tables")
+    tables = {name: rows.where((F.col("status") == "ok") & (F.col("table") == name)).select(schema.fieldNames())
+              for name, schema in GROWTH_TABLES.items()}
+    tables["annotations"] = tables["annotations"].distinct()
+    tables["failed_samples"] = rows.where(F.col("status") == "failed").select("sample_id", "message")
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
