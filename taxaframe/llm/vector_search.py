@@ -119,7 +119,7 @@ def _scan_lists(rotation: np.ndarray, k: int, confidence: float):
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
-                       vector_col: str = "embedding", probes: float = 0.5, confidence: float = 2.1,
+                       vector_col: str = "embedding", probes: float = 0.7, confidence: float = 2.1,
                        sample_rows: int = 20_000, max_lists: int = 1024, seed: int = 1) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``is_query``: (query_id, rank, vec_id, score).
 
