@@ -18,6 +18,9 @@ from taxaframe import schemas
 from taxaframe.operators.ordinal import number_rows
 from taxaframe.session import cut_lineage
 
+# Columns that the CSV parser makes room for when it reads a count matrix.
+MAX_SAMPLES = 1_000_000
+
 # Marks the single row that stands for a sample without rows.
 NO_ROWS = "_no_rows"
 
@@ -201,17 +204,25 @@ def read_count_matrix(spark: SparkSession, paths: str | Sequence[str], id_col: s
                       sep: str = ",") -> DataFrame:
     """Read exported ASV-by-sample count matrices as long ``asv, sample_id, count`` rows.
 
-    The header names the samples (kept as text, leading zeros included); every
-    cell becomes one row, zeros included.  Files with different sample columns
-    are grouped by header before melting, so each file keeps its own samples.
+    The header names the samples, exactly as written: leading zeros stay, and
+    ids may differ in case only.  Every cell becomes one row, zeros included.
+    Files with different sample columns are grouped by header before melting,
+    so each file keeps its own samples.
     """
     from taxaframe.operators.abundance import melt_counts
 
-    parts = [melt_counts(read_table(spark, files, {}, sep=sep, required=[id_col]), [id_col])
-             for files in files_by_header(spark, paths)]
+    options = {"sep": sep, "quote": '"', "escape": '"', "nullValue": "NA", "maxColumns": MAX_SAMPLES}
+
+    def matrix(files: list[str]) -> DataFrame:
+        # Spark renames header fields that differ in case only, so columns go by position here.
+        names = spark.read.options(**options).csv(files[0]).first()
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        cells = spark.read.schema(schema).options(header=True, **options).csv(files)
+        named = [(c, n) for c, n in zip(cells.columns, names) if n]  # an unnamed column is a row index
+        return require_columns(cells.select(*[c for c, _ in named]).toDF(*[n for _, n in named]),
+                               [id_col], "count matrix")
+
+    parts = [melt_counts(matrix(files), [id_col]) for files in files_by_header(spark, paths)]
     if not parts:
         raise ValueError("no count matrices to read")
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged
+    return reduce(DataFrame.unionByName, parts)

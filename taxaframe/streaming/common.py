@@ -10,7 +10,7 @@ tables are rewritten per sample with dynamic partition overwrite.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -75,6 +75,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
         return spark.createDataFrame([], schema)
 
 
+#: Samples are hashed to so many groups to say which partitions a batch touches.
+SAMPLE_GROUPS = 1 << 16
+
+
+def touches(batch: DataFrame) -> Column:
+    """A condition on ``sample_id`` that holds for every sample of ``batch`` and few others.
+
+    On a table partitioned by sample it is a partition filter, so only those
+    partitions are read.  It lists hashes, not samples: its size is bounded.
+    """
+    group = F.pmod(F.xxhash64("sample_id"), F.lit(SAMPLE_GROUPS)).cast("int")
+    groups = [row[0] for row in batch.select(group).distinct().collect()]
+    return group.isin(groups) if groups else F.lit(False)
+
+
 def upsert_samples(updates: DataFrame, path: str, schema: T.StructType,
                    keys: list[str]) -> None:
     """Replace the rows of ``updates``' keys in a table partitioned by sample.
@@ -87,7 +102,8 @@ def upsert_samples(updates: DataFrame, path: str, schema: T.StructType,
     spark = updates.sparkSession
     updates = cut_lineage(updates, "updates")
     touched = updates.select("sample_id").distinct()
-    current = read_or_empty(spark, path, schema).join(touched, "sample_id", "left_semi")
+    current = read_or_empty(spark, path, schema).where(touches(touched)) \
+        .join(touched, "sample_id", "left_semi")
     merged = current.join(updates.select(*keys), keys, "left_anti") \
         .unionByName(updates.select(*schema.fieldNames()))
     write_results(cut_lineage(merged, "upsert"), path)

@@ -31,7 +31,7 @@ from taxaframe.session import cut_lineage, scratch_path
 from taxaframe.sources.archives import archive_member, archive_status
 from taxaframe.sources.tables import load_table, write_results
 from taxaframe.streaming.common import (batch_column, read_or_empty, run_to_end, start,
-                                        table_stream, upsert_samples)
+                                        table_stream, touches, upsert_samples)
 
 ANNOTATED_SCHEMA = T.StructType([
     T.StructField("sample_id", T.StringType()), T.StructField("asv", T.StringType()),
@@ -68,7 +68,7 @@ def annotation_stream(counts: DataFrame, best: DataFrame, out_dir: str, checkpoi
          .option("partitionOverwriteMode", "dynamic").partitionBy("sample_id", "_batch")
          .parquet(raw_path))
         touched = batch.select("sample_id").distinct()
-        stored = spark.read.schema(raw_schema).parquet(raw_path) \
+        stored = spark.read.schema(raw_schema).parquet(raw_path).where(touches(touched)) \
             .join(touched, "sample_id", "left_semi").drop("_batch")
         annotated = abundance.relative_abundance(abundance.annotate_counts(stored, best))
         write_results(annotated.select(*ANNOTATED_SCHEMA.fieldNames()), out_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -261,3 +262,48 @@ def test_count_matrices_melt_to_long_rows(spark, scratch_dir):
     rows = sorted(tuple(r) for r in read_count_matrix(spark, [a, b]).collect())
     assert rows == [("a1", "007", 5), ("a1", "008", 2), ("a1", "HC1.2", 0),
                     ("a2", "007", 0), ("a2", "HC1.2", 3)]
+
+
+def test_count_matrix_samples_may_differ_in_case_only(spark, scratch_dir):
+    from taxaframe.sources.tables import read_count_matrix
+
+    path = os.path.join(scratch_dir, "matrix.csv")
+    with open(path, "w") as out:
+        out.write('"",asv,HC1,hc1,007,a.b\n1,x,1,2,3,0\n2,y,4,5,6,NA\n')
+    rows = {(r.asv, r.sample_id): r["count"] for r in read_count_matrix(spark, path).collect()}
+    assert rows == {("x", "HC1"): 1, ("x", "hc1"): 2, ("x", "007"): 3, ("x", "a.b"): 0,
+                    ("y", "HC1"): 4, ("y", "hc1"): 5, ("y", "007"): 6, ("y", "a.b"): None}
+
+
+def test_near_spellings_find_every_pair(spark):
+    from taxaframe.operators.spelling import near_spellings
+
+    rng = random.Random(3)
+    names, others = ({"".join(rng.choices("abé", k=rng.randint(0, 6))) for _ in range(80)} for _ in range(2))
+    found = near_spellings(spark.createDataFrame([(n,) for n in names], "n string"),
+                           spark.createDataFrame([(o,) for o in others], "o string")).collect()
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    assert sorted(tuple(r) for r in found) == sorted(
+        (a, b, distance(a, b)) for a in names for b in others if distance(a, b) <= 2)
+
+
+def test_suggested_overrides(spark):
+    from taxaframe.operators.spelling import suggest_overrides
+
+    profile = spark.createDataFrame([("s", t, 1.0) for t in (
+        "[Clostridium]  Innocuum", "Blautia obeun", "Blautia obeun", "Blautia obeum", "renamed", "far away", None)],
+        "sample_id string, species string, abundance double")
+    catalog = spark.createDataFrame([(t,) for t in ("Clostridium innocuum", "Blautia obeum", "Blautia obeus", "rename", None)],
+                                    "species string")
+    rules = spark.createDataFrame([("renamed", "x"), (None, "y")], "A string, B string")
+    assert sorted(tuple(r) for r in suggest_overrides(profile, catalog, rules).collect()) == [
+        ("Blautia obeun", "Blautia obeum", 1, 2), ("Blautia obeun", "Blautia obeus", 1, 2),
+        ("[Clostridium]  Innocuum", "Clostridium innocuum", 0, 1)]

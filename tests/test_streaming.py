@@ -13,7 +13,7 @@ from taxaframe import schemas
 from taxaframe.operators import growth, hits as hit_ops
 from taxaframe.plans import annotation, communities, quality
 from taxaframe.streaming import jobs
-from taxaframe.streaming.common import file_stream, read_or_empty, run_to_end
+from taxaframe.streaming.common import file_stream, read_or_empty, run_to_end, touches
 
 
 def _split(table_path: str, parts: int, key=None) -> list[str]:
@@ -98,3 +98,15 @@ def test_growth_stream_keeps_newest_even_when_it_lands_first(spark, root):
     broken = growth.broken_archives(
         spark.read.parquet(f"{tables}/growth_archives.parquet")).count()
     assert quarantined == broken
+
+
+def test_a_batch_reads_its_own_partitions_only(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    spark.range(40).selectExpr("id", "concat('00', id) AS sample_id").write.partitionBy("sample_id").parquet(path)
+    batch = spark.createDataFrame([("003",), ("0017",), (None,)], "sample_id string")
+    read = spark.read.schema("id long, sample_id string").parquet(path).where(touches(batch))
+    assert {r.sample_id for r in read.collect()} >= {"003", "0017"}
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64(sample_id" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert read.select("_metadata.file_path").distinct().count() < 5
+    assert spark.read.parquet(path).where(touches(batch.limit(0))).count() == 0
