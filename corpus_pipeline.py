@@ -46,9 +46,10 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the corpus and pack it into sequences of 2048 tokens."""
+    """Tokenise the corpus and pack it, in training order, into sequences of 2048 tokens."""
     ship_library(spark)
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                                  order=packing.order_in_files(docs))
 
 
 STAGES = [

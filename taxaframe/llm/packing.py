@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -175,7 +176,8 @@ def _pack(path: str, size: int, quadratic: float):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
-                   quadratic: float | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   quadratic: float | None = None, id_col: str = "doc_id", text_col: str = "text",
+                   order: Column | None = None) -> DataFrame:
     """Tokenise documents and pack them into sequences of ``size`` tokens at most.
 
     Returns one row per piece: the id column, ``start`` (the document's tokens
@@ -186,17 +188,41 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     ``tokenizer_path`` names a byte-level tokenizer's JSON file, which every
     worker must be able to open.  ``quadratic`` defaults to 1 / ``size``.
 
+    With ``order``, documents are packed in that order: ascending sequence ids
+    follow it, except among pieces that are packed together.
+
     Each task packs its own documents and leaves less than one sequence's worth
     of padding per PIECES pieces.
     """
     quadratic = 1 / size if quadratic is None else quadratic
-    pieces = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _tokenize(tokenizer_path, size, end_id), "id long, start long, ids binary, doc_tokens long")
-    return (pieces.repartition(F.xxhash64("id", "start")).mapInArrow(
+    columns = [F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")]
+    texts = docs.select(*columns) if order is None else (
+        docs.select(*columns, order.alias("order")).repartitionByRange("order").sortWithinPartitions("order")
+        .select("id", "text"))
+    pieces = texts.mapInArrow(_tokenize(tokenizer_path, size, end_id),
+                              "id long, start long, ids binary, doc_tokens long")
+    if order is None:
+        pieces = pieces.repartition(F.xxhash64("id", "start"))
+    return (pieces.mapInArrow(
         _pack(tokenizer_path, size, quadratic), "id long, start long, length long, doc_tokens long, "
         "sequence_id long, offset long, ids binary").withColumnRenamed("id", id_col))
 
 
+def order_in_files(docs: DataFrame) -> Column:
+    """Sorts rows as the files they were read from hold them.
+
+    Spark deals files to tasks by size, so a sorted table does not arrive
+    sorted.  Rows that come from no file keep the order in which they arrive.
+    """
+    arrival = F.monotonically_increasing_id()
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), arrival)
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return arrival
+    return place
+
+
 def ids_checksum(ids: str | Column) -> Column:
     """CRC-32 of a piece's ids as an unsigned number."""
     return F.crc32(col_(ids))
