@@ -195,17 +195,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     of padding per PIECES pieces.
     """
     quadratic = 1 / size if quadratic is None else quadratic
+    tokenize, pack = _tokenize(tokenizer_path, size, end_id), _pack(tokenizer_path, size, quadratic)
+    packed = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     columns = [F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")]
-    texts = docs.select(*columns) if order is None else (
-        docs.select(*columns, order.alias("order")).repartitionByRange("order").sortWithinPartitions("order")
-        .select("id", "text"))
-    pieces = texts.mapInArrow(_tokenize(tokenizer_path, size, end_id),
-                              "id long, start long, ids binary, doc_tokens long")
     if order is None:
-        pieces = pieces.repartition(F.xxhash64("id", "start"))
-    return (pieces.mapInArrow(
-        _pack(tokenizer_path, size, quadratic), "id long, start long, length long, doc_tokens long, "
-        "sequence_id long, offset long, ids binary").withColumnRenamed("id", id_col))
+        pieces = docs.select(*columns).mapInArrow(tokenize, "id long, start long, ids binary, doc_tokens long")
+        result = pieces.repartition(F.xxhash64("id", "start")).mapInArrow(pack, packed)
+    else:  # one call, as two would keep two Python workers busy in every task
+        texts = docs.select(*columns, order.alias("order")).repartitionByRange("order").sortWithinPartitions("order")
+        result = texts.select("id", "text").mapInArrow(lambda batches: pack(tokenize(batches)), packed)
+    return result.withColumnRenamed("id", id_col)
 
 
 def order_in_files(docs: DataFrame) -> Column:
