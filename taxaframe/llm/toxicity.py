@@ -2,7 +2,8 @@
 
 Texts are folded first: look-alike letters of other scripts, accents and digits
 in place of letters become the plain letter they imitate.  The lexicon holds
-beginnings of words with weights learned from labelled documents.  One pass of
+beginnings of words, and whole words that are shorter than those, with weights
+learned from labelled documents.  One pass of
 an Aho-Corasick automaton finds them, phrases that are harmless in spite of
 such a word take its weight back, and the sum is normalised by length.
 """
@@ -29,10 +30,12 @@ LOOKALIKES = {
     "i": "l1|!ıіιӏ", "o": "0оο", "e": "3еεє", "a": "4@аα", "s": "5$ѕ", "t": "7тτ", "b": "8", "g": "9", "c": "сϲ",
     "p": "рρ", "x": "хχ", "y": "уγ", "u": "υ", "n": "п", "k": "кκ", "m": "м", "h": "һ", "j": "ј", "d": "ԁ", "v": "ν", "w": "ԝ",
 }
-#: Lengths of the word beginnings that can enter the lexicon.
+#: Lengths of the word beginnings that can enter the lexicon; shorter words enter whole.
 STEMS = range(4, 11)
 
 _WORD = re.compile(r"[^\W_]+")
+#: Exclamation marks that end a word or sentence, and so stand for no letter.
+_SHOUT = re.compile(r"(?<!!)!++(?=[\s.,;:?\"')\]]|\Z)")
 
 
 def _folding() -> dict[int, str]:
@@ -49,10 +52,15 @@ _FOLD = _folding()
 
 def fold(text: bytes | None) -> str:
     """The text's words, folded, each with a space before it."""
-    plain = (text or b"").decode("utf-8", "replace").translate(_FOLD)
+    plain = _SHOUT.sub(" ", (text or b"").decode("utf-8", "replace")).translate(_FOLD)
     return " " + " ".join(_WORD.findall(plain)) + " "
 
 
+def entries(word: str) -> list[str]:
+    """The lexicon entries that would match a folded word.  A space ends those that match it whole."""
+    return [word[:n] for n in STEMS if len(word) >= n] or [word + " "]
+
+
 @dataclass
 class Lexicon:
     """Word beginnings with weights; phrases that excuse one; the density that scores 0.3."""
@@ -105,7 +113,7 @@ def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everywhere, toxic = Counter(), Counter()
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             words = set(fold(text).split())
-            stems = {w[:n] for w in words for n in STEMS if len(w) >= n}
+            stems = {s for w in words for s in entries(w)}
             everywhere.update(stems)
             if label:
                 toxic.update(stems)
@@ -129,7 +137,7 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, learnable: Column, label_c
                   exceptions: frozenset[str] = frozenset(), id_col: str = "doc_id", text_col: str = "text") -> Lexicon:
     """Learn a lexicon from at most ``rows`` labelled documents that fulfil ``learnable``.
 
-    A word beginning enters if the share ``purity`` of the texts with it is toxic
+    A word beginning or short word enters if the share ``purity`` of the texts with it is toxic
     and this is unlikely to be chance: ``evidence`` is twice the log likelihood
     ratio against the share of toxic texts overall.  Pairs of words that hold
     such a beginning but stand in harmless texts only become exceptions, beside
@@ -155,7 +163,7 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, learnable: Column, label_c
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 folded = fold(text)
                 words, pairs = folded.split(), set()
-                marked = [any(w[:n] in lexicon.weights for n in STEMS) for w in words]
+                marked = [any(s in lexicon.weights for s in entries(w)) for w in words]
                 for i in range(len(words) - 1):
                     if marked[i] or marked[i + 1]:
                         pairs.add(f"{words[i]} {words[i + 1]}")
