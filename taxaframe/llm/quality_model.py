@@ -1,8 +1,9 @@
 """A quality classifier: support vectors over naive Bayes features.
 
-The features of a text are indicators of the n-grams of its words' shapes.  A
-shape keeps what tells prose from debris in any language: case, digits,
-punctuation, length and immediate repetition.  Each indicator is scaled by the
+The features of a text are indicators of the n-grams of its words and of their
+shapes.  The words tell good texts from bad by vocabulary.  A shape keeps what
+tells prose from debris in any language: case, digits, punctuation, length and
+immediate repetition.  Each indicator is scaled by the
 log ratio of its frequency in good and bad texts, and a linear model with hinge
 loss is fitted by dual coordinate descent.
 """
@@ -22,18 +23,20 @@ from taxaframe.llm.labelled import labelled_sample
 from taxaframe.llm.text import per_text
 
 #: Features are hashed to so many bits.
-BITS = 18
-#: Words whose shape a worker remembers.
+BITS = 20
+#: Words whose numbers a worker remembers.
 REMEMBERED = 200_000
 
 _CLASSES = bytes(65 if 65 <= i <= 90 else 97 if 97 <= i <= 122 or i >= 128 else 48 if 48 <= i <= 57 else i
                  for i in range(256))
 _RUN = re.compile(rb"(.)\1+", re.S)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MARKS = b".,;:!?\"'()[]"
+_HALF = np.uint64(32)
 
 
 class Shapes(dict):
-    """Numbers of word shapes, by word."""
+    """Numbers by word: of its shape in the upper 32 bits, of the word without case and marks in the lower."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
@@ -43,7 +46,7 @@ class Shapes(dict):
         letters = word.translate(_CLASSES)
         letters = letters.replace(b"a", b"A") if upper and len(word) > 1 else letters
         shape = _RUN.sub(rb"\1\1", letters) + (b"#" if len(word) > 30 else b"")
-        number = self[word] = zlib.crc32(shape)
+        number = self[word] = zlib.crc32(shape) << 32 | zlib.crc32(word.lower().strip(_MARKS))
         return number
 
 
@@ -51,13 +54,15 @@ def features(words: list[bytes], shapes: Shapes) -> np.ndarray:
     """The hashed indicators of one text, sorted."""
     if not words:
         return np.zeros(1, np.int64)
-    shape = np.fromiter(map(shapes.__getitem__, words), np.uint64, len(words))
+    both = np.fromiter(map(shapes.__getitem__, words), np.uint64, len(words))
+    shape, own = both >> _HALF, both | np.uint64(0xFFFFFFFF << 32)  # apart from all shapes
     same = np.fromiter(map(bytes.__eq__, words[1:], words[:-1]), bool, len(words) - 1)
     shape[1:][same] = 1  # a word that repeats the one before
     grams, gram = [np.unique(shape)], shape
     for i in range(1, 3):
         gram = gram[:-1] * _MIX + shape[i:] + np.uint64(i)
         grams.append(np.unique(gram))
+    grams += [own, own[:-1] * _MIX + own[1:]]
     mixed = np.concatenate(grams) * _MIX
     return np.unique((mixed >> np.uint64(64 - BITS)).astype(np.int64))
 
