@@ -1,8 +1,8 @@
 """The corpus operators applied to the whole tables of a folder.
 
-Each query takes ``(spark, tables_dir)``, reads ``documents``, ``labels`` or
-``embeddings`` from ``<name>.parquet`` there and returns one row per document,
-query or piece.
+Each query takes ``(spark, tables_dir)``, reads ``documents``, ``labels``,
+``benchmark`` or ``embeddings`` from ``<name>.parquet`` there and returns one
+row per document, vector, query, piece or filter step.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaframe.llm import (licenses, mixing, near_duplicates, packing, quality_model, quality_rules,
-                           repeated_passages, toxicity, vector_search)
+from taxaframe.llm import (filter_audit, licenses, mixing, near_duplicates, packing, quality_model, quality_rules,
+                           repeated_passages, target_sampling, toxicity, vector_duplicates, vector_search)
 from taxaframe.llm.labelled import id_remainder
 from taxaframe.session import ship_library
 
@@ -91,3 +91,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = toxicity.train_lexicon(docs, labels, ~held_out)
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score("text", lexicon).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove at every step of every order, for each source."""
+    docs, labels = (table(spark, tables_dir, n) for n in ("documents", "labels"))
+    return filter_audit.filter_effects(filter_audit.tally_failures(docs, labels))
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's near duplicates, of a cosine of 0.95 or more, and the group they form."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), least=0.95)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    docs, benchmark = (table(spark, tables_dir, n) for n in ("documents", "benchmark"))
+    return target_sampling.resample_to_target(docs, benchmark, percent=10, min_words=20, longest=1)
