@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file and not a folder, on any file system Spark reads."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isFile()
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``path, modification_time, length`` of every file under ``folder``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from taxaframe.session import cut_lineage
+from taxaframe.sources.files import is_file
 from taxaframe.sources.tables import read_results, table_path, write_results
 
 
@@ -35,10 +36,11 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     The table may be one file or a folder of part files.
     """
     path = table_path(tables_dir, name)
-    table = spark.read.parquet(path)
-    if not table.inputFiles():
-        raise FileNotFoundError(f"table {name} has no files: {path}")
-    return file_stream(spark, path, table.schema, "*", max_files)
+    schema = spark.read.parquet(path).schema
+    if is_file(spark, path):  # a stream reads folders: take this one file of its own
+        folder, file = path.rsplit("/", 1)
+        return file_stream(spark, folder, schema, file, max_files)
+    return file_stream(spark, path, schema, "*", max_files)
 
 
 def run_to_end(query: StreamingQuery) -> None:

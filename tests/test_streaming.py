@@ -7,11 +7,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from oracle import assert_same_rows
 from taxaframe import schemas
 from taxaframe.operators import growth, hits as hit_ops
-from taxaframe.plans import annotation, communities, quality
+from taxaframe.plans import annotation, communities, growth as growth_plans, quality
 from taxaframe.streaming import jobs
 from taxaframe.streaming.common import file_stream, read_or_empty, run_to_end, touches
 
@@ -110,3 +111,26 @@ def test_a_batch_reads_its_own_partitions_only(spark, scratch_dir):
     assert "xxhash64(sample_id" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
     assert read.select("_metadata.file_path").distinct().count() < 5
     assert spark.read.parquet(path).where(touches(batch.limit(0))).count() == 0
+
+
+STREAMS = {
+    "asv_counts": (jobs.stream_annotate_counts, annotation.annotate_asv_counts),
+    "taxon_profiles": (jobs.stream_model_coverage, quality.check_model_coverage),
+    "tradeoff_rates": (jobs.stream_tradeoff_summary, communities.tradeoff_summary),
+    "growth_archives": (jobs.stream_merge_growth_archives, growth_plans.upsert_growth_results),
+}
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder"])
+@pytest.mark.parametrize("table", STREAMS)
+def test_streamed_tables_equal_the_batch_job(spark, root, scratch_dir, table, stored_as):
+    tables = os.path.join(root, "sf0.01")
+    stream, batch = STREAMS[table]
+    if stored_as == "folder":
+        for name in os.listdir(tables):
+            os.symlink(os.path.join(tables, name), os.path.join(scratch_dir, name))
+        os.remove(os.path.join(scratch_dir, f"{table}.parquet"))
+        parts = _split(os.path.join(tables, f"{table}.parquet"), 3)
+        os.mkdir(os.path.join(scratch_dir, f"{table}.parquet"))
+        _land(parts, os.path.join(scratch_dir, f"{table}.parquet"))
+    assert_same_rows(stream(spark, scratch_dir if stored_as == "folder" else tables), batch(spark, tables).toPandas())
