@@ -9,94 +9,65 @@ other only.  A piece that fits nowhere is cut.
 
 from __future__ import annotations
 
-import os
-import string
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tiktoken_ext.openai_public import r50k_pat_str
 from tokenizers import Tokenizer
 
 from taxaframe.functions.expressions import col_
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 800_000
 #: Pieces that are packed together.
 PIECES = 4096
 
 
-class WordIds:
-    """Token ids of texts, as bytes, remembering those of words.
+class Encoder:
+    """The token ids of texts, as a byte-level tokenizer's JSON file defines them.
 
-    Byte-level tokenizers never join a space to what precedes it, so a text's
-    ids are those of its parts, each with the space before it.  Only runs of
-    white space can span such parts; texts that hold them are encoded whole.
+    The file's vocabulary is handed to a faster encoder of the same kind.  Names
+    of special tokens in a text become those tokens, as the file has it.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.ids: dict[str, bytes | None] = {"": None, " ": b""}
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode words without white space in one go, as the lines of one text."""
-        ids = np.frombuffer(self._encode(["\n".join(words)])[0], self.type)
-        ends = np.flatnonzero(ids == self.line_break[0]) if len(self.line_break) == 1 else ids[:0]
-        if len(ends) != len(words) - 1:
-            return self._encode(words)
-        wide, data = ids.itemsize, ids.tobytes()
-        ends = (ends * wide).tolist()
-        return [data[a:b] for a, b in zip([0, *(e + wide for e in ends)], [*ends, len(data)])]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text, in unsigned integers of ``type``."""
-        if len(self.ids) > REMEMBERED:
-            self.ids = {"": None, " ": b""}
-        parts = [_parts(t or "") for t in texts]
-        words, others, ended = set(), [], []
-        for part in set().union(*parts).difference(self.ids):
-            word = part.rstrip(string.punctuation)
-            if part[0].isspace() and part[0] != " ":
-                self.ids[part] = None  # joins the white space before it
-            elif len(part.split()) != 1 or part[-1].isspace():
-                others.append(part)
-            elif word != part and word[-1:].isalpha():  # signs after a word have ids of their own
-                ended.append((part, word, " " + part[len(word):]))
-                words.update(ended[-1][1:])
-            else:
-                words.add(part)
-        for some, encode in ((list(words.difference(self.ids)), self._encode_words), (others, self._encode)):
-            if some:
-                self.ids.update(zip(some, encode([p[1:] if p[0] == " " else " " + p for p in some])))
-        for part, word, signs in ended:
-            self.ids[part] = self.ids[word] + self.ids[signs]
-        for text, part in zip(texts, parts):
-            found = [self.ids[p] for p in part]
-            yield self._encode([text])[0] if None in found else b"".join(found)
-
-
-def _parts(text: str) -> list[str]:
-    """Cut before every space.  The first part, which has none, is marked by one instead."""
-    parts = text.split(" ")
-    parts[0] = " " + parts[0]
-    return parts
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        cut = spec["pre_tokenizer"] or {}
+        plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        if spec["model"]["type"] != "BPE" or spec["normalizer"] or not plain:
+            raise ValueError(f"not a plain byte-level tokenizer: {path}")
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        value = byte_values()
+        ranks = {bytes(map(value.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding(path, pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens=special)
+        self.type = np.dtype("<u2" if self.fast.max_token_value < 1 << 16 else "<u4")
+
+    def encode(self, text: str | None) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text or "", allowed_special="all").astype(self.type)
+        except ValueError:  # white space without end is too much for its pattern
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, self.type)
+
+
+def byte_values() -> dict[str, int]:
+    """The characters that stand for bytes in such files: printable bytes for themselves, then from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)).difference(printable))
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def encoder(path: str) -> Encoder:
     """One per worker process and file."""
-    return WordIds(path)
+    return Encoder(path)
 
 
 def balance(lengths: np.ndarray, size: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -123,16 +94,13 @@ def balance(lengths: np.ndarray, size: int, quadratic: float) -> list[tuple[int,
 
 def _tokenize(path: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(path)
-        wide = np.dtype(encoder.type).itemsize
-        end = np.array([end_id], encoder.type).tobytes()
+        tokens = encoder(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part, out = batch.slice(at, 512), []
-                for doc, ids in zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    ids += end
-                    out += [(doc, i // wide, ids[i:i + size * wide], len(ids) // wide)
-                            for i in range(0, len(ids), size * wide)]
+                for doc, text in zip(part["id"].to_pylist(), part["text"]):
+                    ids = np.append(tokens.encode(text.as_py()), tokens.type.type(end_id))
+                    out += [(doc, i, ids[i:i + size].tobytes(), len(ids)) for i in range(0, len(ids), size)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([o[i] for o in out], t) for i, t in
                      enumerate((pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
@@ -142,7 +110,7 @@ def _tokenize(path: str, size: int, end_id: int):
 
 def _pack(path: str, size: int, quadratic: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = np.dtype(word_ids(path).type)
+        kind = encoder(path).type
         next_id = TaskContext.get().partitionId() << 36
         kept: list[tuple] = []
 
