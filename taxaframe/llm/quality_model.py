@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from taxaframe.llm.labelled import labelled_sample
 from taxaframe.llm.text import per_text
+from taxaframe.session import cut_lineage
 
 #: Features are hashed to so many bits.
 BITS = 20
@@ -85,34 +86,50 @@ class Model:
         return float(self.weights[found].sum() / np.sqrt(len(found)) + self.bias)
 
 
-def fit(rows: list[np.ndarray], label: np.ndarray, cost: float = 1.0, rounds: int = 12, seed: int = 1) -> Model:
-    """Fit on the indicator lists of texts with labels 0 and 1.
+class Sample:
+    """Indicator lists of labelled texts, one after another in a single array."""
+
+    def __init__(self, flat: np.ndarray, start: np.ndarray, end: np.ndarray, label: np.ndarray):
+        self.flat, self.start, self.end, self.label = flat, start, end, label
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        return self.flat[self.start[i]:self.end[i]]
+
+    def counts(self, side: int) -> np.ndarray:
+        """How many texts of a label have each indicator."""
+        total = np.zeros(1 << BITS)
+        for i in np.flatnonzero(self.label == side):
+            total[self[i]] += 1  # an indicator is in a list once
+        return total
+
+
+def fit(sample: Sample, cost: float = 1.0, rounds: int = 12, seed: int = 1) -> Model:
+    """Fit on texts with labels 0 and 1.
 
     With one class only, every text gets that class's score.
     """
-    size, good = 1 << BITS, label == 1
+    label = sample.label
+    good = label == 1
     if good.all() or not good.any():
-        return Model(np.zeros(size), 0.0, 1.0, 4.0 if good.any() else -4.0 if len(label) else 0.0)
-    counts = [np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side]), minlength=size) + 1.0
-              for side in (True, False)]
-    ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
-    # Dual coordinate descent on the hinge loss; both classes weigh the same in total.
+        return Model(np.zeros(1 << BITS), 0.0, 1.0, 4.0 if good.any() else -4.0 if len(label) else 0.0)
+    counts = [sample.counts(side) + 1.0 for side in (1, 0)]
+    square = (np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())) ** 2
+    # Dual coordinate descent on the hinge loss; both classes weigh the same in total.  An indicator's
+    # value is its log ratio, which its weight here includes already: hence the square in every step.
     sign = np.where(good, 1.0, -1.0)
     bound = cost * np.where(good, len(label) / (2 * good.sum()), len(label) / (2 * (~good).sum()))
-    values = [ratio[r] / np.sqrt(len(r)) for r in rows]
-    norm = np.array([v @ v + 1 for v in values])
-    alpha, weights, bias = np.zeros(len(rows)), np.zeros(size), 0.0
+    size = sample.end - sample.start
+    norm = np.array([square[sample[i]].sum() / size[i] + 1 for i in range(len(label))])
+    alpha, model = np.zeros(len(label)), Model(np.zeros(1 << BITS), 0.0, 1.0, 0.0)
     rng = np.random.default_rng(seed)
     for _ in range(rounds):
-        for i in rng.permutation(len(rows)):
-            slack = 1 - sign[i] * (weights[rows[i]] @ values[i] + bias)
-            new = min(max(alpha[i] + slack / norm[i], 0.0), bound[i])
+        for i in rng.permutation(len(label)):
+            new = min(max(alpha[i] + (1 - sign[i] * model.margin(sample[i])) / norm[i], 0.0), bound[i])
             if new != alpha[i]:
                 step, alpha[i] = (new - alpha[i]) * sign[i], new
-                weights[rows[i]] += step * values[i]
-                bias += step
-    model = Model(weights * ratio, bias, 1.0, 0.0)
-    margin = np.array([model.margin(r) for r in rows])
+                model.weights[sample[i]] += step / np.sqrt(size[i]) * square[sample[i]]
+                model.bias += step
+    margin = np.array([model.margin(sample[i]) for i in range(len(label))])
     for _ in range(50):  # logistic regression on the margin, by Newton's method
         p = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.offset, -30, 30)))
         w = p * (1 - p) + 1e-6
@@ -124,8 +141,14 @@ def fit(rows: list[np.ndarray], label: np.ndarray, cost: float = 1.0, rounds: in
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, learnable: Column, label_col: str = "quality",
-                        rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Train on at most ``rows`` labelled documents that fulfil ``learnable``."""
+                        rows: int = 20_000, indicators: int = 20_000_000, id_col: str = "doc_id",
+                        text_col: str = "text") -> Model:
+    """Train on labelled documents that fulfil ``learnable``.
+
+    At most ``rows`` documents are used, and as many of them as have
+    ``indicators`` n-grams in total, but one at least: the model is fitted on
+    the driver, whose memory these two numbers bound, however long the texts are.
+    """
     sample = labelled_sample(docs, labels, label_col, learnable, rows, id_col, text_col)
 
     @F.arrow_udf("array<int>")
@@ -134,12 +157,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, learnable: Column, l
         return pa.array([features((t or b"").split(), shapes).astype(np.int32) for t in texts.to_pylist()],
                         pa.list_(pa.int32()))
 
-    table = sample.select(found.asNondeterministic()("text").alias("found"), "label").toArrow()
-    ends = table["found"].combine_chunks()
-    flat, offsets = ends.values.to_numpy(), ends.offsets.to_numpy()
-    rows_ = [flat[a:b].astype(np.int64) for a, b in zip(offsets[:-1], offsets[1:])]
-    order = sorted(range(len(rows_)), key=lambda i: (table["label"][i].as_py(), rows_[i].tobytes()))
-    return fit([rows_[i] for i in order], table["label"].to_numpy()[order])
+    sample = cut_lineage(sample.select(found.asNondeterministic()("text").alias("found"), "label",
+                                       F.xxhash64("text").alias("place")), "quality-sample")
+    sizes = sample.select("place", F.size("found").alias("n")).toPandas().sort_values("place")
+    fits = sizes["place"][(sizes["n"].cumsum() <= indicators).to_numpy() | (np.arange(len(sizes)) == 0)]
+    table = sample.where(F.col("place") <= (int(fits.iloc[-1]) if len(fits) else 0)).toArrow()
+    order = np.lexsort((table["label"].to_numpy(), table["place"].to_numpy()))
+    label, lists = table["label"].to_numpy()[order], table["found"].combine_chunks()
+    del table  # the lists are a copy
+    ends = lists.offsets.to_numpy()
+    return fit(Sample(lists.values.to_numpy(), ends[:-1][order], ends[1:][order], label))
 
 
 def quality_score(text: str | Column, model: Model) -> Column:
