@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from taxaframe.llm.labelled import labelled_sample
 from taxaframe.llm.text import per_text
+from taxaframe.session import cut_lineage
 
 #: Characters that stand in for a letter; i, l and 1 are one letter.
 LOOKALIKES = {
@@ -133,7 +134,7 @@ def choose_stems(found: list[tuple[str, int, int]], n: int, n_toxic: int) -> dic
 
 
 def train_lexicon(docs: DataFrame, labels: DataFrame, learnable: Column, label_col: str = "toxic",
-                  rows: int = 20_000, evidence: float = 30.0, purity: float = 0.8,
+                  rows: int = 20_000, evidence: float = 20.0, purity: float = 0.8,
                   exceptions: frozenset[str] = frozenset(), id_col: str = "doc_id", text_col: str = "text") -> Lexicon:
     """Learn a lexicon from at most ``rows`` labelled documents that fulfil ``learnable``.
 
@@ -143,7 +144,7 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, learnable: Column, label_c
     such a beginning but stand in harmless texts only become exceptions, beside
     those given.  Without toxic examples the lexicon is empty and scores zero.
     """
-    sample = labelled_sample(docs, labels, label_col, learnable, rows, id_col, text_col)
+    sample = cut_lineage(labelled_sample(docs, labels, label_col, learnable, rows, id_col, text_col), "toxicity-sample")
     totals = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     if not 0 < totals.toxic < totals.n:
         return Lexicon({}, exceptions)
