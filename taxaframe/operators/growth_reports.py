@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from taxaframe import schemas
 from taxaframe.operators.growth import (ANNOTATIONS_MEMBER, EXCHANGES_MEMBER, GROWTH_MEMBER,
                                         result_archives)
-from taxaframe.operators.joins import bounded_broadcast
 from taxaframe.session import cut_lineage
-from taxaframe.sources.archives import archive_member, archive_status
+from taxaframe.sources.archives import split_archives
 
 
-def newest_archives(archives: DataFrame, n: int = 1) -> DataFrame:
-    """Each sample's ``n`` newest usable archives: ``sample_id, path, age``, age 1 for the newest."""
-    archives = result_archives(archives)
-    usable = archive_status(archives).where(F.col("status") == "ok").select("sample_id", "path") \
-        .join(archives.select("path", "modification_time"), "path")
-    newest = Window.partitionBy("sample_id").orderBy(F.desc("modification_time"), F.desc("path"))
-    return cut_lineage(usable.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= n)
-                       .select("sample_id", "path", "age"), "newest-archives")
+class NewestResults:
+    """Each sample's ``n`` newest usable results, from archives that are unpacked once."""
 
+    def __init__(self, archives: DataFrame, *members: str, n: int = 1):
+        archives = result_archives(archives)
+        self.split = split_archives(archives, *members)
+        usable = (self.split.status().where(F.col("status") == "ok").select("sample_id", "path")
+                  .join(archives.select("path", "modification_time"), "path"))
+        newest = Window.partitionBy("sample_id").orderBy(F.desc("modification_time"), F.desc("path"))
+        #: ``sample_id, path, age``: age 1 for the newest.
+        self.chosen = cut_lineage(usable.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= n)
+                                  .select("sample_id", "path", "age"), "newest-archives")
 
-def rows_of(archives: DataFrame, chosen: DataFrame, member: str, schema: T.StructType) -> DataFrame:
-    """A member table's rows in the chosen archives, with the archive's ``sample_id`` and ``age``."""
-    chosen = bounded_broadcast(chosen, what="chosen archives")
-    picked = archives.join(chosen.select("path"), "path", "left_semi")
-    return archive_member(picked, member, schema).drop("sample_id").join(chosen, "path").drop("path")
+    def rows(self, member: str) -> DataFrame:
+        """A table's rows in the chosen archives, with the archive's ``sample_id`` and ``age``."""
+        return self.split.table(member).drop("sample_id").join(self.chosen, "path").drop("path")
 
 
 def growth_drift(archives: DataFrame) -> DataFrame:
@@ -37,10 +35,10 @@ def growth_drift(archives: DataFrame) -> DataFrame:
     A taxon's rate is its mean in a result; taxa without a rate in either are
     counted as added or removed, and the changes are over taxa with both.
     """
-    two = newest_archives(archives, 2)
-    rerun = two.where(F.col("age") == 2).select("sample_id")
-    rates = rows_of(archives, two.join(rerun, "sample_id", "left_semi"), GROWTH_MEMBER,
-                    schemas.GROWTH_RATES_SCHEMA).where(F.col("growth_rate").isNotNull())
+    two = NewestResults(archives, GROWTH_MEMBER, n=2)
+    rerun = two.chosen.where(F.col("age") == 2).select("sample_id")
+    rates = (two.rows(GROWTH_MEMBER).join(rerun, "sample_id", "left_semi")
+             .where(F.col("growth_rate").isNotNull()))
     per_taxon = rates.groupBy("sample_id", "taxon").agg(
         F.avg(F.when(F.col("age") == 1, F.col("growth_rate"))).alias("current"),
         F.avg(F.when(F.col("age") == 2, F.col("growth_rate"))).alias("replaced"))
@@ -58,8 +56,8 @@ def stale_results(members: DataFrame, archives: DataFrame, tolerance: float = 1e
     Results write ``_`` for each space of a species.  A result is stale if a
     taxon was added or removed or its share moved by more than ``tolerance``.
     """
-    chosen = newest_archives(archives)
-    result = (rows_of(archives, chosen, GROWTH_MEMBER, schemas.GROWTH_RATES_SCHEMA)
+    newest = NewestResults(archives, GROWTH_MEMBER)
+    result = (newest.rows(GROWTH_MEMBER)
               .where(F.col("taxon").isNotNull()).groupBy("sample_id", "taxon")
               .agg(F.sum(F.coalesce("abundance", F.lit(0.0))).alias("stored")))
     today = (members.groupBy("sample_id", F.translate("species", " ", "_").alias("taxon"))
@@ -67,7 +65,7 @@ def stale_results(members: DataFrame, archives: DataFrame, tolerance: float = 1e
     per_sample = today.join(result, ["sample_id", "taxon"], "full").groupBy("sample_id").agg(
         F.count_if(F.col("stored").isNull()).alias("n_added"), F.count_if(F.col("today").isNull()).alias("n_removed"),
         F.count_if(F.abs(F.col("today") - F.col("stored")) > tolerance).alias("n_changed"))
-    return (chosen.select("sample_id").join(per_sample, "sample_id", "left")
+    return (newest.chosen.select("sample_id").join(per_sample, "sample_id", "left")
             .fillna(0, ["n_added", "n_removed", "n_changed"])
             .withColumn("stale", F.expr("n_added + n_removed + n_changed > 0")))
 
@@ -78,13 +76,13 @@ def metabolite_rates(archives: DataFrame) -> DataFrame:
     Positive fluxes are produced and negative ones consumed, whatever the
     stored direction says; the community's own ``medium`` rows are left out.
     """
-    chosen = newest_archives(archives)
-    weights = (rows_of(archives, chosen, GROWTH_MEMBER, schemas.GROWTH_RATES_SCHEMA)
+    newest = NewestResults(archives)
+    weights = (newest.rows(GROWTH_MEMBER)
                .where("abundance is not null and taxon <> 'medium'").groupBy("sample_id", "taxon")
                .agg(F.avg("abundance").alias("weight")))
-    lines = (rows_of(archives, chosen, EXCHANGES_MEMBER, schemas.EXCHANGES_SCHEMA)
+    lines = (newest.rows(EXCHANGES_MEMBER)
              .where(F.col("flux").isNotNull()).join(weights, ["sample_id", "taxon"]))
-    names = (rows_of(archives, chosen, ANNOTATIONS_MEMBER, schemas.ANNOTATIONS_SCHEMA)
+    names = (newest.rows(ANNOTATIONS_MEMBER)
              .groupBy("sample_id", "reaction").agg(F.min("metabolite").alias("metabolite")))
     out, into = F.col("flux") > 0, F.col("flux") < 0
     moved = F.abs("flux") * F.col("weight")

@@ -28,7 +28,7 @@ from taxaframe.operators.overrides import apply_overrides, resolve_overrides
 from taxaframe.operators.results import (DEFAULT_TOLERANCE, sample_growing_fraction,
                                          tradeoff_summary)
 from taxaframe.session import cut_lineage, scratch_path
-from taxaframe.sources.archives import archive_member, archive_status
+from taxaframe.sources.archives import split_archives
 from taxaframe.sources.tables import load_table, write_results
 from taxaframe.streaming.common import (batch_column, read_or_empty, run_to_end, start,
                                         table_stream, touches, upsert_samples)
@@ -171,8 +171,9 @@ def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
     quarantine_path = f"{out_dir}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = growth_ops.result_archives(batch).persist()
-        status = cut_lineage(archive_status(batch), "archive-status")
+        batch = growth_ops.result_archives(batch)
+        split = split_archives(batch, growth_ops.GROWTH_MEMBER)
+        status = split.status()
         (status.where(F.col("status") != "ok").withColumn("_batch", batch_column(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_batch").parquet(quarantine_path))
@@ -185,8 +186,7 @@ def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
             F.col("_cur").isNull()
             | (F.struct("modification_time", "path") > F.col("_cur"))).drop("_cur")
         winners = cut_lineage(winners, "winners")
-        picked = batch.join(winners.select("path"), "path", "left_semi")
-        rows = archive_member(picked, "growth_rates.csv", schemas.GROWTH_RATES_SCHEMA) \
+        rows = split.table(growth_ops.GROWTH_MEMBER) \
             .join(winners.select("path", F.col("sample_id").alias("_sample")), "path") \
             .drop("path")
         # Rows are filed under the archive's sample (its file name), so a
@@ -196,7 +196,6 @@ def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
         (winners.withColumn("_batch", batch_column(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
          .parquet(sources_path))
-        batch.unpersist()
 
     return start(archives, process, checkpoint, once=once)
 
