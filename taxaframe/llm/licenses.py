@@ -36,7 +36,7 @@ MORE_PHRASES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx-license-identifier:"
-#: Identifiers by their beginning, and how freely each allows reuse, from 0 to 1.
+#: Identifiers by the family that they begin with, and how freely each allows reuse, from 0 to 1.
 IDENTIFIERS = {"agpl": "agpl", "lgpl": "lgpl", "gpl": "gpl", "apache": "apache", "mit": "mit", "bsd": "bsd",
                "mpl": "mpl", "cc-by-nc": "cc-by-nc", "cc-by-sa": "cc-by-sa", "cc-by-nd": "cc-by-nd",
                "cc-by": "cc-by", "cc0": "cc0", "isc": "isc", "unlicense": "unlicense"}
@@ -44,6 +44,9 @@ FREEDOM = {"cc0": 1.0, "unlicense": 1.0, "mit": 1.0, "isc": 1.0, "bsd": 1.0, "ap
            "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.3, "agpl": 0.2, "cc-by-nd": 0.1, "cc-by-nc": 0.1,
            "all-rights-reserved": 0.0}
 
+#: What a licence with an exception allows at least.
+EXCEPTED = FREEDOM["lgpl"]
+
 #: ASCII letters in lower case and digits stay, other ASCII becomes a space; the rest of Unicode is letters.
 _WORDS = bytes(ord(chr(i).lower()) if i < 128 and chr(i).isalnum() else 32 if i < 128 else i for i in range(256))
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
@@ -57,19 +60,22 @@ def _automaton(phrases: dict, around: str = "") -> ahocorasick.Automaton:
     return found
 
 
-def label_of(identifier: str) -> str:
-    """The label of a licence identifier: its family if known, else itself."""
-    known = [f for f in IDENTIFIERS if identifier.startswith(f)]
-    return IDENTIFIERS[max(known, key=len)] if known else identifier
+def label_of(identifier: str) -> str | None:
+    """The family of a licence identifier, which ends where a version or another part of the name begins."""
+    known = [f for f in IDENTIFIERS if re.match(re.escape(f) + r"(?=$|[-+.]|v?\d)", identifier)]
+    return IDENTIFIERS[max(known, key=len)] if known else None
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
     """The labels of a licence expression and how freely it allows reuse.
 
     ``or`` leaves the choice, so the freer side counts; ``and`` binds to both,
-    so the stricter one does; ``with`` adds an exception to the licence before
-    it.  ``with`` binds closest, then ``and``, then ``or``.  Reading stops at
-    the first word that cannot continue the expression.  None if there is none.
+    so the stricter one does; ``with`` grants an exception to the licence before
+    it, which is then as free as EXCEPTED at least.  ``with`` binds closest, then
+    ``and``, then ``or``.  Reading stops at the first word that cannot continue
+    the expression.  An unknown name is its own label if it has a hyphen or digit
+    or if nothing but the expression goes on behind it; else it is prose.  None
+    if there is no expression.
     """
     rank = {"or": 1, "and": 2, "with": 3}
     operands: list[tuple[set[str], float]] = []
@@ -78,17 +84,20 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     def apply() -> None:
         operator, right, left = operators.pop(), operands.pop(), operands.pop()
         if operator == "with":
-            operands.append(left)
+            operands.append((left[0], max(left[1], EXCEPTED)))
         else:
             choose = max if operator == "or" else min
             operands.append((left[0] | right[0], choose(left[1], right[1])))
 
-    wants_operand = True
-    for token in (m[0] for m in _TOKEN.finditer(expression.lower())):
+    wants_operand, tokens = True, _TOKEN.findall(expression.lower())
+    for token, following in zip(tokens, [*tokens[1:], ")"]):
         if wants_operand and token == "(":
             operators.append(token)
         elif wants_operand and token != ")" and token not in rank:
             label = label_of(token)
+            if not label and not re.search(r"[-\d]", token) and following != ")" and following not in rank:
+                break
+            label = label or token
             operands.append(({label}, FREEDOM.get(label, 0.5)))
             wants_operand = False
         elif not wants_operand and token == ")" and "(" in operators:
