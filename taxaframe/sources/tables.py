@@ -7,19 +7,18 @@ with schema inference.
 
 from __future__ import annotations
 
+import csv
+import sys
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxaframe import schemas
 from taxaframe.operators.ordinal import number_rows
-from taxaframe.session import cut_lineage
-
-# Columns that the CSV parser makes room for when it reads a count matrix.
-MAX_SAMPLES = 1_000_000
+from taxaframe.session import cut_lineage, ship_library
 
 # Marks the single row that stands for a sample without rows.
 NO_ROWS = "_no_rows"
@@ -62,17 +61,15 @@ def read_table(spark: SparkSession, paths: str | Sequence[str], columns: dict[st
     by pandas (header ``""`` or ``_c0``) are dropped.  Unparseable numbers
     become null rather than failing the job, and ``NaN`` doubles become null.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    by_header = files_by_header(spark, paths)
-    if len(by_header) > 1:  # a scan of several files binds all of them to one header
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                      [read_table(spark, files, columns, sep, required, null_value)
-                       for files in by_header])
-    reader = (spark.read.option("header", "true").option("sep", sep)
+    headers = file_headers(spark, paths, sep)
+    names = [row["names"] for row in headers.select("names").distinct().limit(2).collect()]
+    if len(names) > 1:  # Spark's reader would bind all files to the header of one
+        df = _by_own_header(spark, paths, headers, sep, null_value)
+    else:
+        df = (spark.read.option("header", "true").option("sep", sep)
               .option("quote", '"').option("escape", '"')
               .option("inferSchema", "false").option("nullValue", null_value)
-              .option("mode", "PERMISSIVE"))
-    df = reader.csv(paths)
+              .option("mode", "PERMISSIVE").csv(paths))
     index_cols = [c for c in df.columns if c in ("", "_c0")]
     if index_cols:
         df = df.drop(*index_cols)
@@ -149,34 +146,63 @@ def read_results(spark: SparkSession, path: str, schema: T.StructType,
             .select(*schema.fieldNames()))
 
 
-def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``path, header``: the first line of every file (one scan, no schema)."""
-    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths) \
-        .select(F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_row"), "value")
-    first = lines.where(F.col("_block") == 0).groupBy("path").agg(
-        F.min_by("value", "_row").alias("header"))
-    return first
+def split_fields(line: str, sep: str, null_value: str = "NA") -> Column:
+    """The fields of one line of delimited text; empty ones and ``null_value`` are null."""
+    def run(lines: pa.Array) -> pa.Array:
+        csv.field_size_limit(sys.maxsize)
+        return pa.array([None if text is None else [None if f in ("", null_value) else f
+                                                    for f in next(csv.reader([text], delimiter=sep), [])]
+                         for text in lines.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(run, "array<string>")(F.col(line))
+
+
+def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``path, value``: every line that is not empty, with the place that it has in its file."""
+    return (spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+            .select(F.col("_metadata.file_path").alias("path"), "value",
+                    F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+            .where("value <> ''"))
+
+
+def file_headers(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
+    """``path, header, names``: the first line of every file and its fields.
+
+    They are stored, so that the files are scanned for them once.
+    """
+    ship_library(spark)
+    first = _text_lines(spark, paths).groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    return cut_lineage(first.withColumn("names", F.transform(split_fields("header", sep, ""), lambda n: F.coalesce(n, F.lit("")))),
+                       "headers")
+
+
+def _rows_with_headers(spark: SparkSession, paths: str | Sequence[str], headers: DataFrame, sep: str,
+                       null_value: str, *columns: str) -> DataFrame:
+    """``fields`` of every data line of all files in one scan, with ``columns`` of its file's header.
+
+    A line that repeats its file's header is no data.
+    """
+    return (_text_lines(spark, paths).join(headers, "path").where("value <> header")
+            .select(*columns, split_fields("value", sep, null_value).alias("fields")))
 
 
-def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[list[str]]:
-    """The files, grouped by their header line and in its order."""
-    groups = file_headers(spark, paths).groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    return [row["paths"] for row in groups.orderBy("header").collect()]
+def _by_own_header(spark: SparkSession, paths: str | Sequence[str], headers: DataFrame, sep: str,
+                   null_value: str) -> DataFrame:
+    """Files with differing headers as one table of text; columns a file lacks are null."""
+    found = headers.select(F.posexplode("names").alias("i", "name")).groupBy("name").agg(F.min("i").alias("i"))
+    names = [row["name"] for row in found.orderBy("i", "name").collect()]
+    rows = _rows_with_headers(spark, paths, headers, sep, null_value, "names")
+    return rows.select(*[F.get("fields", F.array_position("names", F.lit(n)).cast("int") - 1).alias(n) for n in names])
 
 
 def merge_csv_tables(spark: SparkSession, paths: str | Sequence[str],
                      columns: dict[str, str] | None = None, sep: str = ",") -> DataFrame:
     """Union-all of headered CSV files whose columns differ in order or number.
 
-    Files are grouped by their header line; each group is read in one scan
-    (Spark binds a multi-file CSV scan to one header) and the groups are
-    combined by column name, absent columns becoming null.  Only the file
-    listing and one header per file reach the driver.
+    Columns are combined by name, absent ones becoming null.  All files are
+    read in one scan, each line with its own file's header; only the column
+    names reach the driver.
     """
-    if not files_by_header(spark, paths):
-        raise ValueError("no files to merge")
     return read_table(spark, paths, columns or {}, sep=sep, required=[])
 
 
@@ -205,24 +231,22 @@ def read_count_matrix(spark: SparkSession, paths: str | Sequence[str], id_col: s
     """Read exported ASV-by-sample count matrices as long ``asv, sample_id, count`` rows.
 
     The header names the samples, exactly as written: leading zeros stay, and
-    ids may differ in case only.  Every cell becomes one row, zeros included.
-    Files with different sample columns are grouped by header before melting,
-    so each file keeps its own samples.
+    ids may differ in case only.  Every cell becomes one row, zeros included;
+    columns without a name are row indexes.  Each file keeps its own samples,
+    of which there may be any number: cells find their sample by its place.
     """
-    from taxaframe.operators.abundance import melt_counts
-
-    options = {"sep": sep, "quote": '"', "escape": '"', "nullValue": "NA", "maxColumns": MAX_SAMPLES}
-
-    def matrix(files: list[str]) -> DataFrame:
-        # Spark renames header fields that differ in case only, so columns go by position here.
-        names = spark.read.options(**options).csv(files[0]).first()
-        schema = ", ".join(f"c{i} string" for i in range(len(names)))
-        cells = spark.read.schema(schema).options(header=True, **options).csv(files)
-        named = [(c, n) for c, n in zip(cells.columns, names) if n]  # an unnamed column is a row index
-        return require_columns(cells.select(*[c for c, _ in named]).toDF(*[n for _, n in named]),
-                               [id_col], "count matrix")
-
-    parts = [melt_counts(matrix(files), [id_col]) for files in files_by_header(spark, paths)]
-    if not parts:
-        raise ValueError("no count matrices to read")
-    return reduce(DataFrame.unionByName, parts)
+    headers = file_headers(spark, paths, sep)
+    if not headers.where(~F.array_contains("names", id_col)).isEmpty():
+        raise MissingColumnsError(f"count matrix must contain columns {id_col}")
+    files = headers.select("path", "header", (F.array_position("names", F.lit(id_col)).cast("int") - 1).alias("id_at"))
+    samples = (headers.select("path", F.posexplode("names").alias("i", "sample_id"))
+               .where((F.col("sample_id") != "") & (F.col("sample_id") != id_col)))
+    cells = (_rows_with_headers(spark, paths, files, sep, "NA", "path", "id_at")
+             .select("path", F.get("fields", F.col("id_at")).alias(id_col), F.posexplode("fields").alias("i", "cell")))
+    return cells.join(samples, ["path", "i"]).select(id_col, "sample_id", F.col("cell").try_cast("long").alias("count"))
+
+
+def run_melt_counts(spark: SparkSession, paths: str | Sequence[str], out_path: str, sep: str = ",") -> DataFrame:
+    """Write exported count matrices as one long count table, the input of the annotation job."""
+    read_count_matrix(spark, paths, sep=sep).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -275,6 +275,37 @@ def test_count_matrix_samples_may_differ_in_case_only(spark, scratch_dir):
                     ("y", "HC1"): 4, ("y", "hc1"): 5, ("y", "007"): 6, ("y", "a.b"): None}
 
 
+def test_melt_job_writes_the_long_table(spark, scratch_dir):
+    from taxaframe.sources.tables import MissingColumnsError, read_count_matrix, run_melt_counts
+
+    # Made-up matrices of two runs; the second has very many samples and quoted names.
+    with open(f"{scratch_dir}/a.csv", "w") as out:
+        out.write("asv,007,s1\nx,1,0\ny,2,NA\n\n")
+    with open(f"{scratch_dir}/b.csv", "w") as out:
+        out.write(",".join(['"s,%d"' % i for i in range(30_000)]) + ",asv\n" + "3," * 30_000 + "x\n")
+    table = run_melt_counts(spark, [f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"], f"{scratch_dir}/counts")
+    assert table.columns == ["asv", "sample_id", "count"] and table.count() == 30_004
+    small = {tuple(r) for r in table.where("sample_id in ('007', 's1', 's,29999')").collect()}
+    assert small == {("x", "007", 1), ("x", "s1", 0), ("y", "007", 2), ("y", "s1", None), ("x", "s,29999", 3)}
+    with pytest.raises(MissingColumnsError):
+        read_count_matrix(spark, f"{scratch_dir}/a.csv", id_col="otu")
+
+
+def test_tables_with_differing_headers_are_read_in_one_scan(spark, scratch_dir):
+    from taxaframe.sources.tables import merge_csv_tables
+
+    # Made-up manifests: every file has another column order, and one column of its own.
+    for i in range(12):
+        names = ["sample_id", "n", f"extra{i}"]
+        names = names[i % 3:] + names[:i % 3]
+        with open(f"{scratch_dir}/{i}.csv", "w") as out:
+            out.write(",".join(names) + "\n" + ",".join({"sample_id": f'"0{i}, b"', "n": str(i)}.get(n, "NA" if i else "v") for n in names) + "\n")
+    got = merge_csv_tables(spark, scratch_dir, {"n": "long"})
+    assert len(got.columns) == 14
+    assert sorted((r.sample_id, r.n, r.extra0) for r in got.collect()) == sorted((f"0{i}, b", i, None if i else "v") for i in range(12))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [value") == 1
+
+
 def test_near_spellings_find_every_pair(spark):
     from taxaframe.operators.spelling import near_spellings
 
