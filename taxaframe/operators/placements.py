@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxaframe.functions.expressions import reverse_complement
-from taxaframe.operators.markers import KMER_SIZE
+from taxaframe.operators.markers import KMER_SIZE, packed_kmer
 from taxaframe.operators.search import saved_subject_index, verify_partitions
 from taxaframe.session import ship_library
 
@@ -68,9 +68,9 @@ def place_sequences(queries: DataFrame, markers: DataFrame, index: DataFrame, k:
         .select("qid", "stride", "q.*")
     last = (F.length("text") - k + 1).cast("long")
     words = laid.withColumn("qpos", F.explode(F.sequence(F.lit(1).cast("long"), last, F.col("stride")))) \
-        .select("qid", "strand", "qpos", F.expr(f"substring(text, int(qpos), {k})").alias("kmer"))
+        .select("qid", "strand", "qpos", packed_kmer(F.expr(f"substring(text, int(qpos), {k})")).alias("word"))
     subjects, by_kmer = saved_subject_index(markers, index)
-    seeds = words.join(by_kmer, "kmer").select(
+    seeds = words.join(by_kmer, "word").select(
         "qid", "sid", "strand", (F.col("spos") - F.col("qpos")).cast("int").alias("shift")).distinct()
 
     # Letters other than A, C, G and T never agree.

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from oracle import assert_same_rows
+from taxaframe.operators import markers as mk
 from taxaframe.operators.growth import BrokenArchivesError, broken_archives, in_folder
 from taxaframe.plans import (annotation, communities, growth, profiles, quality, reference,
                              simulation)
@@ -76,7 +77,8 @@ def test_format_marker_database_job(spark, root, scratch_dir):
     fasta = spark.read.text(f"{scratch_dir}/markers.fasta")
     assert fasta.where("value LIKE '>%'").count() == db.count()
     index = spark.read.parquet(f"{scratch_dir}/kmer_index")
-    assert index.count() == reference.build_kmer_index(spark, tables).count()
+    text = reference.build_kmer_index(spark, tables)
+    assert sorted(index.select("genome_id", "marker_no", "pos", mk.unpacked_kmer("word").alias("kmer")).collect()) == sorted(text.collect())
 
 
 def test_stage_jobs(spark, root, scratch_dir):
