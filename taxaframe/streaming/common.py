@@ -20,17 +20,26 @@ from taxaframe.sources.files import is_file
 from taxaframe.sources.tables import read_results, table_path, write_results
 
 
+#: Files of this size together make a micro-batch: its fixed costs are then small beside its work.
+BATCH_BYTES = 1 << 30
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """New Parquet files of ``folder`` (matching ``glob``) as a stream."""
+    """New Parquet files of ``folder`` (matching ``glob``) as a stream.
+
+    A micro-batch takes ``max_files`` files, or by default about BATCH_BYTES.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files: int | None = 1) -> DataFrame:
+                 max_files: int | None = None) -> DataFrame:
     """One table of a tables folder as a file stream, with the table's own schema.
 
     The table may be one file or a folder of part files.

@@ -14,7 +14,7 @@ from taxaframe import schemas
 from taxaframe.operators import growth, hits as hit_ops
 from taxaframe.plans import annotation, communities, growth as growth_plans, quality
 from taxaframe.streaming import jobs
-from taxaframe.streaming.common import file_stream, read_or_empty, run_to_end, touches
+from taxaframe.streaming.common import file_stream, read_or_empty, run_to_end, table_stream, touches
 
 
 def _split(table_path: str, parts: int, key=None) -> list[str]:
@@ -134,3 +134,11 @@ def test_streamed_tables_equal_the_batch_job(spark, root, scratch_dir, table, st
         os.mkdir(os.path.join(scratch_dir, f"{table}.parquet"))
         _land(parts, os.path.join(scratch_dir, f"{table}.parquet"))
     assert_same_rows(stream(spark, scratch_dir if stored_as == "folder" else tables), batch(spark, tables).toPandas())
+
+
+@pytest.mark.parametrize("table, job", [("tradeoff_rates", jobs.tradeoff_summary_stream)])
+def test_small_files_share_a_batch(spark, root, scratch_dir, table, job):
+    os.mkdir(f"{scratch_dir}/{table}.parquet")
+    _land(_split(os.path.join(root, "sf0.01", f"{table}.parquet"), 5), f"{scratch_dir}/{table}.parquet")
+    run_to_end(job(table_stream(spark, scratch_dir, table), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"))
+    assert [name for name in os.listdir(f"{scratch_dir}/checkpoint/commits") if name.isdigit()] == ["0"]
