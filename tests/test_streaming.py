@@ -136,7 +136,8 @@ def test_streamed_tables_equal_the_batch_job(spark, root, scratch_dir, table, st
     assert_same_rows(stream(spark, scratch_dir if stored_as == "folder" else tables), batch(spark, tables).toPandas())
 
 
-@pytest.mark.parametrize("table, job", [("tradeoff_rates", jobs.tradeoff_summary_stream)])
+@pytest.mark.parametrize("table, job", [("tradeoff_rates", jobs.tradeoff_summary_stream),
+                                        ("growth_archives", jobs.growth_archive_stream)])
 def test_small_files_share_a_batch(spark, root, scratch_dir, table, job):
     os.mkdir(f"{scratch_dir}/{table}.parquet")
     _land(_split(os.path.join(root, "sf0.01", f"{table}.parquet"), 5), f"{scratch_dir}/{table}.parquet")
