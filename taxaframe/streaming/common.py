@@ -4,7 +4,8 @@ Every job reads a folder of Parquet files as a file stream, keeps its
 progress in a checkpoint folder, and writes with ``foreachBatch`` in a way
 that makes a replayed micro-batch harmless: a batch's own files are written
 under its batch id (replacing what an interrupted attempt left), and derived
-tables are rewritten per sample with dynamic partition overwrite.
+tables are rewritten per sample, or per group of samples, with dynamic
+partition overwrite.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxaframe.session import cut_lineage
 from taxaframe.sources.files import is_file
-from taxaframe.sources.tables import read_results, table_path, write_results
+from taxaframe.sources.tables import read_results, table_path
 
 
 #: Files of this size together make a micro-batch: its fixed costs are then small beside its work.
@@ -81,43 +82,60 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
     try:
         if partition_by:
             return read_results(spark, path, schema, partition_by)
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())  # no other partition columns
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-#: Samples are hashed to so many groups to say which partitions a batch touches.
-SAMPLE_GROUPS = 1 << 16
+#: Samples are hashed to so many groups.  A table partitioned by them has a bounded number of folders.
+SAMPLE_GROUPS = 1 << 12
+GROUP = "_group"
 
 
-def touches(batch: DataFrame) -> Column:
-    """A condition on ``sample_id`` that holds for every sample of ``batch`` and few others.
+def sample_group() -> Column:
+    """The group of ``sample_id``."""
+    return F.pmod(F.xxhash64("sample_id"), F.lit(SAMPLE_GROUPS)).cast("int")
 
-    On a table partitioned by sample it is a partition filter, so only those
-    partitions are read.  It lists hashes, not samples: its size is bounded.
+
+def touches(batch: DataFrame, group: Column | None = None) -> Column:
+    """A condition that holds for every sample of ``batch`` and those in the same groups.
+
+    It tests ``group``, by default computed from ``sample_id``.  On a table
+    partitioned by that column it is a partition filter, so only those
+    partitions are read.  It lists groups, not samples: its size is bounded.
     """
-    group = F.pmod(F.xxhash64("sample_id"), F.lit(SAMPLE_GROUPS)).cast("int")
-    groups = [row[0] for row in batch.select(group).distinct().collect()]
-    return group.isin(groups) if groups else F.lit(False)
+    groups = [row[0] for row in batch.select(sample_group()).distinct().collect()]
+    return (sample_group() if group is None else group).isin(groups) if groups else F.lit(False)
+
+
+def write_groups(rows: DataFrame, path: str, *within: str) -> None:
+    """Write rows partitioned by sample group, then by ``within``, replacing the partitions they fall in."""
+    (rows.withColumn(GROUP, sample_group()).hint("rebalance", GROUP)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(GROUP, *within).parquet(path))
+
+
+def read_groups(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame) -> DataFrame:
+    """The stored rows of all sample groups that ``batch`` touches."""
+    full = T.StructType([*schema.fields, T.StructField(GROUP, T.IntegerType())])
+    return read_or_empty(spark, path, full, partition_by=None) \
+        .where(touches(batch, F.col(GROUP))).drop(GROUP)
 
 
 def upsert_samples(updates: DataFrame, path: str, schema: T.StructType,
                    keys: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in a table partitioned by sample.
+    """Replace the rows of ``updates``' keys in a table partitioned by sample group.
 
-    Rows of the touched samples that ``updates`` does not mention are kept;
-    other samples' partitions are not rewritten.  The merged rows are staged
-    before the overwrite, because they are read from the partitions being
-    replaced.
+    Rows of the touched groups that ``updates`` does not mention are kept;
+    other partitions are not rewritten.  The merged rows are staged before the
+    overwrite, because they are read from the partitions being replaced.
     """
     spark = updates.sparkSession
     updates = cut_lineage(updates, "updates")
-    touched = updates.select("sample_id").distinct()
-    current = read_or_empty(spark, path, schema).where(touches(touched)) \
-        .join(touched, "sample_id", "left_semi")
+    current = read_groups(spark, path, schema, updates)
     merged = current.join(updates.select(*keys), keys, "left_anti") \
         .unionByName(updates.select(*schema.fieldNames()))
-    write_results(cut_lineage(merged, "upsert"), path)
+    write_groups(cut_lineage(merged, "upsert"), path)
 
 
 def batch_column(batch_id: int):

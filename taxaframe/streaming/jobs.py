@@ -1,9 +1,9 @@
 """Incremental versions of the batch jobs on Structured Streaming.
 
 * ``annotation_stream``: count batches from sequencing runs -> annotated
-  abundance table, recomputing only the samples a batch touches.
+  abundance table, recomputing only the groups of samples a batch touches.
 * ``model_coverage_stream``: taxon profiles -> post-QC table, as a stateful
-  streaming aggregation upserted per sample.
+  streaming aggregation upserted per group of samples.
 * ``tradeoff_summary_stream``: sweep results -> chart numbers, from the
   streaming per-(sample, tradeoff) counts.
 * ``growth_archive_stream``: result archives as they land -> current growth
@@ -30,8 +30,8 @@ from taxaframe.operators.results import (DEFAULT_TOLERANCE, sample_growing_fract
 from taxaframe.session import cut_lineage, scratch_path
 from taxaframe.sources.archives import split_archives
 from taxaframe.sources.tables import load_table, write_results
-from taxaframe.streaming.common import (batch_column, read_or_empty, run_to_end, start,
-                                        table_stream, touches, upsert_samples)
+from taxaframe.streaming.common import (batch_column, read_groups, read_or_empty, run_to_end, start,
+                                        table_stream, upsert_samples, write_groups)
 
 ANNOTATED_SCHEMA = T.StructType([
     T.StructField("sample_id", T.StringType()), T.StructField("asv", T.StringType()),
@@ -53,10 +53,10 @@ SOURCES_SCHEMA = T.StructType([
 
 def annotation_stream(counts: DataFrame, best: DataFrame, out_dir: str, checkpoint: str,
                       once: bool = True) -> StreamingQuery:
-    """Keep ``out_dir/annotated`` (partitioned by sample) current as counts arrive.
+    """Keep ``out_dir/annotated`` (partitioned by sample group) current as counts arrive.
 
-    Each batch is stored under ``out_dir/raw`` by sample and batch id; the
-    samples it touches are then re-annotated from all their stored rows, so
+    Each batch is stored under ``out_dir/raw`` by sample group and batch id;
+    the groups it touches are then re-annotated from all their stored rows, so
     abundances use the full per-sample totals seen so far.
     """
     spark = counts.sparkSession
@@ -64,14 +64,10 @@ def annotation_stream(counts: DataFrame, best: DataFrame, out_dir: str, checkpoi
     raw_schema = T.StructType(counts.schema.fields + [T.StructField("_batch", T.LongType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", batch_column(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("sample_id", "_batch")
-         .parquet(raw_path))
-        touched = batch.select("sample_id").distinct()
-        stored = spark.read.schema(raw_schema).parquet(raw_path).where(touches(touched)) \
-            .join(touched, "sample_id", "left_semi").drop("_batch")
+        write_groups(batch.withColumn("_batch", batch_column(batch_id)), raw_path, "_batch")
+        stored = read_groups(spark, raw_path, raw_schema, batch).drop("_batch")
         annotated = abundance.relative_abundance(abundance.annotate_counts(stored, best))
-        write_results(annotated.select(*ANNOTATED_SCHEMA.fieldNames()), out_path)
+        write_groups(annotated.select(*ANNOTATED_SCHEMA.fieldNames()), out_path)
 
     return start(counts, process, checkpoint, once=once)
 
@@ -83,7 +79,7 @@ def stream_annotate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "best-hits")
     run_to_end(annotation_stream(table_stream(spark, tables_dir, "asv_counts"), best,
                                  base, f"{base}/_checkpoint"))
-    return read_or_empty(spark, f"{base}/annotated", ANNOTATED_SCHEMA)
+    return read_or_empty(spark, f"{base}/annotated", ANNOTATED_SCHEMA, partition_by=None)
 
 
 # -- model coverage ------------------------------------------------------------
@@ -95,7 +91,7 @@ def model_coverage_stream(profiles: DataFrame, catalog: DataFrame, rules: DataFr
 
     Renaming and the catalog filter are stream-static joins; the per-sample,
     per-taxon sums are the stream's state, emitted in update mode and upserted
-    into the sample partitions they change.
+    into the partitions (groups of samples) that they change.
     """
     rows = profiles.where(positive("abundance")).select("sample_id", rank, "abundance")
     if rules is not None:
@@ -121,7 +117,7 @@ def stream_model_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_stream(spark, tables_dir, "taxon_profiles"),
         load_table(spark, tables_dir, "model_catalog"),
         load_table(spark, tables_dir, "taxon_overrides"), base, f"{base}/_checkpoint"))
-    return read_or_empty(spark, f"{base}/post_qc", POST_QC_SCHEMA)
+    return read_or_empty(spark, f"{base}/post_qc", POST_QC_SCHEMA, partition_by=None)
 
 
 # -- tradeoff summary ------------------------------------------------------------

@@ -13,7 +13,7 @@ from oracle import assert_same_rows
 from taxaframe import schemas
 from taxaframe.operators import growth, hits as hit_ops
 from taxaframe.plans import annotation, communities, growth as growth_plans, quality
-from taxaframe.streaming import jobs
+from taxaframe.streaming import common, jobs
 from taxaframe.streaming.common import file_stream, read_or_empty, run_to_end, table_stream, touches
 
 
@@ -136,6 +136,23 @@ def test_streamed_tables_equal_the_batch_job(spark, root, scratch_dir, table, st
     assert_same_rows(stream(spark, scratch_dir if stored_as == "folder" else tables), batch(spark, tables).toPandas())
 
 
+@pytest.mark.parametrize("table", ["asv_counts"])
+def test_stored_tables_have_a_bounded_number_of_folders(spark, root, scratch_dir, monkeypatch, table):
+    monkeypatch.setattr(common, "SAMPLE_GROUPS", 4)
+    tables = os.path.join(root, "sf0.01")
+    stream = table_stream(spark, tables, table)
+    if table == "asv_counts":
+        best = hit_ops.best_hit_per_asv(spark.read.parquet(f"{tables}/blast_hits.parquet"))
+        query = jobs.annotation_stream(stream, best, scratch_dir, f"{scratch_dir}/_checkpoint")
+    else:
+        query = jobs.model_coverage_stream(stream, spark.read.parquet(f"{tables}/model_catalog.parquet"), None,
+                                           scratch_dir, f"{scratch_dir}/_checkpoint")
+    run_to_end(query)
+    stored = os.path.join(scratch_dir, "annotated" if table == "asv_counts" else "post_qc")
+    assert spark.read.parquet(stored).select("sample_id").distinct().count() > 4
+    assert 1 <= len([name for name in os.listdir(stored) if "=" in name]) <= 4
+
+
 @pytest.mark.parametrize("table, job", [("tradeoff_rates", jobs.tradeoff_summary_stream),
                                         ("growth_archives", jobs.growth_archive_stream)])
 def test_small_files_share_a_batch(spark, root, scratch_dir, table, job):
