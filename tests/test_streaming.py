@@ -136,7 +136,7 @@ def test_streamed_tables_equal_the_batch_job(spark, root, scratch_dir, table, st
     assert_same_rows(stream(spark, scratch_dir if stored_as == "folder" else tables), batch(spark, tables).toPandas())
 
 
-@pytest.mark.parametrize("table", ["asv_counts"])
+@pytest.mark.parametrize("table", ["asv_counts", "taxon_profiles"])
 def test_stored_tables_have_a_bounded_number_of_folders(spark, root, scratch_dir, monkeypatch, table):
     monkeypatch.setattr(common, "SAMPLE_GROUPS", 4)
     tables = os.path.join(root, "sf0.01")
