@@ -291,6 +291,20 @@ def test_melt_job_writes_the_long_table(spark, scratch_dir):
         read_count_matrix(spark, f"{scratch_dir}/a.csv", id_col="otu")
 
 
+def test_matrices_of_many_runs_melt_in_one_job(spark, scratch_dir):
+    from taxaframe.plans.annotation import run_melt_matrices
+
+    # Made-up matrices: run i has i % 3 + 1 samples; columns beyond those are not its own.
+    runs = [None if i == 7 else f"run{i}" for i in range(400)]
+    rows = spark.createDataFrame([(r, a, i, 0, 5) for i, r in enumerate(runs) for a in "xy"],
+                                 "run_id string, asv string, `0` long, `1` long, `2` long")
+    headers = [(r, place, f"00{i}.{place}") for i, r in enumerate(runs) for place in range(i % 3 + 1)]
+    table = run_melt_matrices(rows, spark.createDataFrame(headers, "run_id string, place int, sample_id string"),
+                              f"{scratch_dir}/counts")
+    assert sorted(map(str, map(tuple, table.collect()))) == sorted(
+        str((r, a, sample, [int(sample[2:].split(".")[0]), 0, 5][place])) for r, place, sample in headers for a in "xy")
+
+
 def test_tables_with_differing_headers_are_read_in_one_scan(spark, scratch_dir):
     from taxaframe.sources.tables import merge_csv_tables
 
