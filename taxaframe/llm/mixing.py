@@ -69,7 +69,7 @@ def due(share: Column, trend: Column) -> Column:
     return F.when(trend == 0, share).otherwise((F.sqrt(slope * slope + 4 * trend * share) - slope) / (2 * trend))
 
 
-def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "source", id_col: str = "doc_id",
+def plan_readings(docs: DataFrame, size_col: str = "size", source_col: str = "source", id_col: str = "doc_id",
                 weights: Sequence[float] = (1, 2, 3), trends: Sequence[float] = (-0.5, 0.0, 0.5),
                 most: int = 3) -> DataFrame:
     """Add to ``docs`` how often, when and how far each document is read.
@@ -113,6 +113,19 @@ def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "sour
     return result.select(*[F.col(n).alias(c) for c, n in number.items() if c not in added], *added)
 
 
+def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "source", id_col: str = "doc_id",
+                weights: Sequence[float] = (1, 2, 3), trends: Sequence[float] = (-0.5, 0.0, 0.5),
+                most: int = 3) -> DataFrame:
+    """The documents in the order in which training first reads them, with the columns of ``plan_readings``.
+
+    They are sorted by range of position, so no task holds them all; documents
+    that are never read come last.
+    """
+    planned = plan_readings(docs, size_col, source_col, id_col, weights, trends, most)
+    first = F.array_min(F.transform("readings", lambda r: r["position"]))
+    return planned.orderBy(first.asc_nulls_last(), planned[id_col])
+
+
 def in_training_order(docs: DataFrame, text_col: str = "text", source_col: str = "source",
                       id_col: str = "doc_id") -> DataFrame:
     """The mixed corpus: one row per reading of a document, sorted by training position.
@@ -122,7 +135,7 @@ def in_training_order(docs: DataFrame, text_col: str = "text", source_col: str =
     """
     sized = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"),
                         F.col(id_col).alias("doc_id"), word_count(text_col).alias("size"))
-    readings = mix_sources(sized).select("row", "size", F.explode("readings").alias("r"))
+    readings = plan_readings(sized).select("row", "size", F.explode("readings").alias("r"))
     text = F.col("row")[text_col]
     part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD})")), F.lit(1), F.col("r.words").cast("int")), " ")
     cut = F.when(F.col("r.words") < F.col("size"), part).otherwise(text)
