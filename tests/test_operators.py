@@ -291,6 +291,18 @@ def test_melt_job_writes_the_long_table(spark, scratch_dir):
         read_count_matrix(spark, f"{scratch_dir}/a.csv", id_col="otu")
 
 
+def test_capped_hits_are_sorted_after_the_shuffle_only(spark, scratch_dir):
+    from taxaframe.operators.hits import cap_hits
+
+    # Made-up hits: ASV i has i of them.
+    spark.createDataFrame([(i * 10 + j, str(i), f"G{j}", float(j % 3)) for i in range(1, 9) for j in range(i)],
+                          "hit_no long, asv string, accession string, bitscore double").write.parquet(f"{scratch_dir}/hits")
+    capped = cap_hits(spark.read.parquet(f"{scratch_dir}/hits"), 3)
+    below = capped._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(asv", 1)[1]
+    assert "Sort [" not in below and "WindowGroupLimit" not in below
+    assert {r.asv: r["count"] for r in capped.groupBy("asv").count().collect()} == {str(i): min(i, 3) for i in range(1, 9)}
+
+
 def test_matrices_of_many_runs_melt_in_one_job(spark, scratch_dir):
     from taxaframe.plans.annotation import run_melt_matrices
 
