@@ -88,8 +88,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
 
 
 #: Samples are hashed to so many groups.  A table partitioned by them has a bounded number of folders.
-SAMPLE_GROUPS = 1 << 12
-GROUP = "_group"
+#: A folder takes time to write and to list, however few rows it holds, so there are not many; a large group gets several files.
+SAMPLE_GROUPS = 1 << 7
+GROUP = "_sample_group"
 
 
 def sample_group() -> Column:

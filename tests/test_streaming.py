@@ -153,6 +153,13 @@ def test_stored_tables_have_a_bounded_number_of_folders(spark, root, scratch_dir
     assert 1 <= len([name for name in os.listdir(stored) if "=" in name]) <= 4
 
 
+def test_many_samples_share_few_folders(spark, scratch_dir):
+    rows = spark.range(3000).selectExpr("concat('S', id) AS sample_id", "id")
+    common.write_groups(rows, f"{scratch_dir}/table")
+    assert len([name for name in os.listdir(f"{scratch_dir}/table") if "=" in name]) <= 256
+    assert common.read_groups(spark, f"{scratch_dir}/table", rows.schema, rows).count() == 3000
+
+
 @pytest.mark.parametrize("table, job", [("tradeoff_rates", jobs.tradeoff_summary_stream),
                                         ("growth_archives", jobs.growth_archive_stream)])
 def test_small_files_share_a_batch(spark, root, scratch_dir, table, job):
