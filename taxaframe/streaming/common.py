@@ -93,9 +93,9 @@ SAMPLE_GROUPS = 1 << 7
 GROUP = "_sample_group"
 
 
-def sample_group() -> Column:
-    """The group of ``sample_id``."""
-    return F.pmod(F.xxhash64("sample_id"), F.lit(SAMPLE_GROUPS)).cast("int")
+def sample_group(sample: str = "sample_id") -> Column:
+    """The group of the sample that column ``sample`` names."""
+    return F.pmod(F.xxhash64(sample), F.lit(SAMPLE_GROUPS)).cast("int")
 
 
 def touches(batch: DataFrame, group: Column | None = None) -> Column:

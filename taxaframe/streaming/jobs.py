@@ -30,8 +30,8 @@ from taxaframe.operators.results import (DEFAULT_TOLERANCE, sample_growing_fract
 from taxaframe.session import cut_lineage, scratch_path
 from taxaframe.sources.archives import split_archives
 from taxaframe.sources.tables import load_table, write_results
-from taxaframe.streaming.common import (batch_column, read_groups, read_or_empty, run_to_end, start,
-                                        table_stream, upsert_samples, write_groups)
+from taxaframe.streaming.common import (GROUP, batch_column, read_groups, read_or_empty, run_to_end, sample_group,
+                                        start, table_stream, upsert_samples, write_groups)
 
 ANNOTATED_SCHEMA = T.StructType([
     T.StructField("sample_id", T.StringType()), T.StructField("asv", T.StringType()),
@@ -154,7 +154,7 @@ def stream_tradeoff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
-    """Merge archives as they land into ``out_dir/growth_rates`` (by sample).
+    """Merge archives as they land into ``out_dir/growth_rates`` (by sample, within groups of samples).
 
     Per batch: archives that are not usable go to ``out_dir/quarantine``; each
     sample's newest usable archive of the batch replaces the sample's rows only
@@ -188,7 +188,7 @@ def growth_archive_stream(archives: DataFrame, out_dir: str, checkpoint: str,
         # Rows are filed under the archive's sample (its file name), so a
         # newer archive replaces exactly that sample's partition.
         write_results(rows, results_path, partition_by="_sample",
-                      replaced=winners.select("sample_id"))
+                      replaced=winners.select("sample_id"), within=(GROUP, sample_group("_sample")))
         (winners.withColumn("_batch", batch_column(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
          .parquet(sources_path))

@@ -116,3 +116,10 @@ def test_streams_read_tables_stored_as_folders(spark, root, scratch_dir, stream,
     got = stream(spark, scratch_dir)
     assert got.count() > 0
     assert_same_rows(got, batch(spark, source).toPandas())
+
+
+def test_samples_are_written_by_many_tasks(spark, scratch_dir):
+    write_results(spark.range(0, 60, 1, 1).selectExpr("concat('S', id) AS sample_id", "id"), f"{scratch_dir}/table")
+    files = [name for _, _, names in os.walk(f"{scratch_dir}/table") for name in names if name.startswith("part-")]
+    assert len(files) == 60
+    assert len({name.split("-")[1] for name in files}) > 4

@@ -160,6 +160,16 @@ def test_many_samples_share_few_folders(spark, scratch_dir):
     assert common.read_groups(spark, f"{scratch_dir}/table", rows.schema, rows).count() == 3000
 
 
+def test_growth_results_lie_in_groups_of_samples(spark, root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "SAMPLE_GROUPS", 2)
+    stream = table_stream(spark, os.path.join(root, "sf0.1"), "growth_archives")
+    run_to_end(jobs.growth_archive_stream(stream, scratch_dir, f"{scratch_dir}/_checkpoint"))
+    stored = f"{scratch_dir}/growth_rates"
+    groups = [name for name in os.listdir(stored) if "=" in name]
+    assert len(groups) == 2
+    assert sum(name.startswith("_sample=") for group in groups for name in os.listdir(f"{stored}/{group}")) > 50
+
+
 @pytest.mark.parametrize("table, job", [("tradeoff_rates", jobs.tradeoff_summary_stream),
                                         ("growth_archives", jobs.growth_archive_stream)])
 def test_small_files_share_a_batch(spark, root, scratch_dir, table, job):
